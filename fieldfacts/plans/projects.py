@@ -148,3 +148,100 @@ def task_overdue_report(spark: SparkSession, base: str, as_of: dt.date = AS_OF)
     return t.select("project_id", F.col("t._id").alias("task_id"), F.col("t.name").alias("task_name"),
                     "user_id", "end_date",
                     F.datediff(F.lit(as_of), F.col("end_date")).cast("int").alias("days_overdue"))
+
+
+# Reference SQL (DuckDB, over the landed tables as views) stating what the jobs
+# above return; the tests compare each job with its statement.
+
+PROJECT_FACTS_SQL = """
+WITH cur AS (
+  SELECT * FROM projects QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), u AS (
+  SELECT user_id, coalesce(profile['district'], '') AS district_name,
+         coalesce(profile['schoolname'], '') AS school_name
+  FROM user_profiles WHERE cardinality(profile) > 0
+), c AS (
+  SELECT p.*, unnest(CASE WHEN len(categories) > 0 THEN range(1, len(categories) + 1)
+                          ELSE [NULL::BIGINT] END) AS ci FROM cur p
+), t AS (
+  SELECT c.*, unnest(CASE WHEN len(tasks) > 0 THEN range(1, len(tasks) + 1) ELSE [NULL::BIGINT] END) AS ti FROM c
+), a AS (
+  SELECT t.*, tasks[ti] AS task,
+         unnest(CASE WHEN len(tasks[ti].attachments) > 0 THEN range(1, len(tasks[ti].attachments) + 1)
+                     ELSE [NULL::BIGINT] END) AS ai FROM t
+), st AS (
+  SELECT a.*, unnest(CASE WHEN len(task.children) > 0 THEN range(1, len(task.children) + 1)
+                          ELSE [NULL::BIGINT] END) AS si FROM a
+)
+SELECT DISTINCT st._id AS project_id, coalesce(st.solutionInformation.name, st.title) AS project_title,
+       CASE WHEN st.projectTemplateId IS NOT NULL THEN 'project imported from library'
+            ELSE 'user created project' END AS project_created_type,
+       st.status AS status_of_project,
+       CASE WHEN st.status = 'completed'
+            THEN strftime(timezone('UTC', st.updatedAt), '%Y-%m-%dT%H:%M:%S') || '.000Z' END AS project_completed_date,
+       st.categories[ci].name AS area_of_improvement, task._id AS task_id, task.children[si]._id AS sub_task_id,
+       CASE WHEN task.attachments[ai].sourcePath IS NOT NULL
+            THEN 'https://files.example.org/' || task.attachments[ai].sourcePath END AS task_evidence,
+       task.attachments[ai].sourcePath IS NOT NULL AS task_evidence_status,
+       CASE WHEN coalesce(st.isDeleted, false) THEN 'true' ELSE 'false' END AS project_deleted_flag,
+       CASE WHEN coalesce(task.isDeleted, false) THEN 'true' ELSE 'false' END AS task_deleted_flag,
+       CASE WHEN coalesce(task.children[si].isDeleted, false) THEN 'true' ELSE 'false' END AS sub_task_deleted_flag,
+       st.userId AS createdBy, u.district_name, u.school_name
+FROM st JOIN u ON u.user_id = st.userId
+"""
+
+PROJECT_TASK_PROGRESS_SQL = """
+WITH cur AS (
+  SELECT * FROM projects QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), y AS (
+  SELECT _id, userId, status, coalesce(len(tasks), 0) AS all_tasks,
+         coalesce(list_filter(tasks, lambda t: NOT coalesce(t.isDeleted, false)), []) AS live
+  FROM cur
+), z AS (
+  SELECT *, flatten(list_transform(live, lambda t:
+              coalesce(list_filter(t.children, lambda s: NOT coalesce(s.isDeleted, false)), []))) AS subs
+  FROM y
+), n AS (
+  SELECT *, len(live) AS n_tasks,
+         len(list_filter(live, lambda t: coalesce(regexp_replace(lower(t.status), '\\s+', '', 'g') = 'completed', false))) AS n_done
+  FROM z
+)
+SELECT _id AS project_id, userId AS user_id, status AS status_of_project, n_tasks AS tasks, n_done AS tasks_done,
+       all_tasks - n_tasks AS deleted_tasks, len(subs) AS sub_tasks,
+       len(list_filter(subs, lambda s: coalesce(regexp_replace(lower(s.status), '\\s+', '', 'g') = 'completed', false)))
+         AS sub_tasks_done,
+       CASE WHEN n_tasks > 0 THEN n_done / n_tasks END AS progress,
+       len(list_filter(live, lambda t: len(list_filter(coalesce(t.attachments, []),
+           lambda a: a.sourcePath IS NOT NULL)) > 0)) > 0 AS has_evidence
+FROM n
+"""
+
+PROJECT_STATUS_BY_DISTRICT_SQL = """
+WITH cur AS (
+  SELECT * FROM projects QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), u AS (
+  SELECT user_id, coalesce(profile['district'], '') AS district_name
+  FROM user_profiles WHERE cardinality(profile) > 0
+)
+SELECT u.district_name, p.status, count(*) AS projects, count(DISTINCT p.userId) AS creators,
+       count(*) FILTER (WHERE p.isDeleted) AS deleted, count(*) FILTER (WHERE p.isAPrivateProgram) AS private
+FROM cur p JOIN u ON u.user_id = p.userId GROUP BY u.district_name, p.status
+"""
+
+TASK_OVERDUE_REPORT_SQL = """
+WITH cur AS (
+  SELECT * FROM projects QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), t AS (
+  SELECT _id, userId, unnest(tasks) AS t FROM cur WHERE NOT coalesce(isDeleted, false)
+), p AS (
+  SELECT *, coalesce(CAST(try_strptime(t.endDate, '%Y-%m-%d') AS DATE),
+                     CAST(try_strptime(t.endDate, '%d/%m/%Y') AS DATE),
+                     CAST(try_strptime(t.endDate, '%Y-%m-%dT%H:%M:%S.%gZ') AS DATE)) AS end_date
+  FROM t
+  WHERE NOT coalesce(t.isDeleted, false)
+    AND NOT coalesce(regexp_replace(lower(t.status), '\\s+', '', 'g') = 'completed', false)
+)
+SELECT _id AS project_id, t._id AS task_id, t.name AS task_name, userId AS user_id, end_date,
+       CAST(DATE '2025-07-01' - end_date AS INTEGER) AS days_overdue
+FROM p WHERE end_date < DATE '2025-07-01'
+"""

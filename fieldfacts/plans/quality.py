@@ -178,3 +178,120 @@ def submission_status_history(spark: SparkSession, base: str) -> DataFrame:
         F.when(prev_ts.isNotNull(), ((F.unix_micros(F.col("updatedAt")) - F.unix_micros(prev_ts)) / 1000000)
                .cast("bigint")).alias("seconds_since_previous"),
         (F.lead("updatedAt").over(w).isNull()).alias("is_current"))
+
+
+# Reference SQL (DuckDB, over the landed tables as views) stating what the jobs
+# above return; the tests compare each job with its statement.
+
+ACTIVE_USERS_SQL = """
+WITH c AS (
+  SELECT createdBy AS user_id, 'o' AS src FROM observation_submissions
+  UNION ALL SELECT createdBy, 's' FROM survey_submissions
+  UNION ALL SELECT userId, 'p' FROM projects
+)
+SELECT u.user_id, bool_or(c.src = 'o') AS in_observations, bool_or(c.src = 's') AS in_surveys,
+       bool_or(c.src = 'p') AS in_projects
+FROM user_profiles u JOIN c ON c.user_id = u.user_id
+WHERE cardinality(u.profile) > 0
+GROUP BY u.user_id
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = """
+WITH o AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), s AS (
+  SELECT * FROM survey_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), p AS (
+  SELECT * FROM projects
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), rows AS (
+  SELECT createdBy AS user_id, 'o' AS src, completedDate IS NOT NULL AS done, createdAt, updatedAt FROM o
+  UNION ALL SELECT createdBy, 's', completedDate IS NOT NULL, createdAt, updatedAt FROM s
+  UNION ALL SELECT userId, 'p', false, createdAt, updatedAt FROM p
+)
+SELECT r.user_id,
+       count(*) FILTER (WHERE src = 'o') AS observations,
+       count(*) FILTER (WHERE src = 'o' AND done) AS observations_completed,
+       count(*) FILTER (WHERE src = 's') AS surveys,
+       count(*) FILTER (WHERE src = 's' AND done) AS surveys_completed,
+       count(*) FILTER (WHERE src = 'p') AS projects,
+       min(createdAt) AS first_activity, max(updatedAt) AS last_activity,
+       bool_or(u.user_id IS NOT NULL) AS has_profile
+FROM rows r LEFT JOIN (SELECT user_id FROM user_profiles WHERE cardinality(profile) > 0) u
+  ON u.user_id = r.user_id
+WHERE r.user_id IS NOT NULL
+GROUP BY r.user_id
+"""
+
+USER_PROFILE_GAPS_SQL = """
+WITH c AS (
+  SELECT createdBy AS user_id, _id FROM observation_submissions
+  UNION ALL SELECT createdBy, _id FROM survey_submissions
+  UNION ALL SELECT userId, _id FROM projects
+), d AS (SELECT user_id, count(DISTINCT _id) AS documents FROM c WHERE user_id IS NOT NULL GROUP BY user_id),
+j AS (
+  SELECT d.*, u.user_id IS NOT NULL AS found, u.profile,
+         list_filter(['school', 'schoolname', 'state', 'district', 'block', 'cluster'],
+                     lambda k: coalesce(u.profile[k], '') = '') AS gaps
+  FROM d LEFT JOIN user_profiles u ON u.user_id = d.user_id
+)
+SELECT user_id, documents,
+       CASE WHEN NOT found THEN 'missing' WHEN cardinality(profile) = 0 THEN 'empty'
+            WHEN len(gaps) > 0 THEN 'incomplete' ELSE 'complete' END AS profile_state,
+       CASE WHEN NOT found OR cardinality(profile) = 0 THEN []::VARCHAR[] ELSE gaps END AS missing_keys
+FROM j
+"""
+
+ORPHAN_REFERENCES_SQL = """
+WITH o AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), s AS (
+  SELECT * FROM survey_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), p AS (
+  SELECT * FROM projects
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), users AS (SELECT user_id AS k FROM user_profiles WHERE cardinality(profile) > 0),
+refs AS (
+  SELECT 'observation_submissions' AS source, 'solutionId' AS reference, solutionId AS v,
+         solutionId IN (SELECT _id FROM solutions) AS hit FROM o
+  UNION ALL SELECT 'observation_submissions', 'programId', programId, programId IN (SELECT _id FROM programs) FROM o
+  UNION ALL SELECT 'observation_submissions', 'entityId', entityId, entityId IN (SELECT _id FROM entities) FROM o
+  UNION ALL SELECT 'observation_submissions', 'createdBy', createdBy, createdBy IN (SELECT k FROM users) FROM o
+  UNION ALL SELECT 'survey_submissions', 'solutionId', solutionId, solutionId IN (SELECT _id FROM solutions) FROM s
+  UNION ALL SELECT 'survey_submissions', 'programId', programId, programId IN (SELECT _id FROM programs) FROM s
+  UNION ALL SELECT 'survey_submissions', 'createdBy', createdBy, createdBy IN (SELECT k FROM users) FROM s
+  UNION ALL SELECT 'projects', 'userId', userId, userId IN (SELECT k FROM users) FROM p
+  UNION ALL SELECT 'projects', 'programId', programId, programId IN (SELECT _id FROM programs) FROM p
+)
+SELECT source, reference, count(*) AS documents, count(*) FILTER (WHERE v IS NULL) AS null_refs,
+       count(*) FILTER (WHERE v IS NOT NULL AND NOT hit) AS orphans
+FROM refs GROUP BY source, reference
+"""
+
+DUPLICATE_SUBMISSION_ROWS_SQL = """
+WITH t AS (
+  SELECT 'observation_submissions' AS table_name, _id, updatedAt FROM observation_submissions
+  UNION ALL SELECT 'survey_submissions', _id, updatedAt FROM survey_submissions
+  UNION ALL SELECT 'projects', _id, updatedAt FROM projects
+), v AS (SELECT table_name, _id, count(DISTINCT updatedAt) AS versions FROM t GROUP BY table_name, _id),
+r AS (SELECT table_name, count(*) AS rows FROM t GROUP BY table_name)
+SELECT r.table_name, r.rows, r.rows - sum(v.versions) AS repeated_rows, sum(v.versions) AS versions,
+       count(*) AS documents, sum(v.versions) - count(*) AS superseded, max(v.versions) AS max_versions
+FROM r JOIN v ON v.table_name = r.table_name GROUP BY r.table_name, r.rows
+"""
+
+SUBMISSION_STATUS_HISTORY_SQL = """
+WITH t AS (
+  SELECT DISTINCT 'observation' AS kind, _id, updatedAt, status FROM observation_submissions
+  UNION ALL SELECT DISTINCT 'survey', _id, updatedAt, status FROM survey_submissions
+)
+SELECT kind, _id AS submission_id, CAST(row_number() OVER w AS INTEGER) AS version, status,
+       updatedAt AS updated_at, lag(status) OVER w AS previous_status,
+       (epoch_us(updatedAt) - epoch_us(lag(updatedAt) OVER w)) // 1000000 AS seconds_since_previous,
+       lead(updatedAt) OVER w IS NULL AS is_current
+FROM t WINDOW w AS (PARTITION BY kind, _id ORDER BY updatedAt)
+"""

@@ -172,3 +172,165 @@ def submission_time_to_complete(spark: SparkSession, base: str) -> DataFrame:
                      [stats[k].eqNullSafe(F.col(f"_m_{k}")) for k in keys], "left")
     return out.select(*keys, "submissions", "mean_hours", "min_hours", "max_hours", "median_hours",
                       "over_30_days")
+
+
+# Reference SQL (DuckDB, over the landed tables as views) stating what the jobs
+# above return; the tests compare each job with its statement.
+
+SCHOOL_OBSERVATION_HISTORY_SQL = """
+WITH cur AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), done AS (SELECT * FROM cur WHERE completedDate IS NOT NULL)
+SELECT entityId AS entity_id, solutionId AS solution_id, _id AS submission_id,
+       completedDate AS completed_at,
+       CAST(row_number() OVER w AS INTEGER) AS visit,
+       CAST((epoch_us(completedDate) - epoch_us(lag(completedDate) OVER w)) // 86400000000 AS INTEGER)
+         AS days_since_previous
+FROM done
+WINDOW w AS (PARTITION BY entityId, solutionId ORDER BY completedDate, _id)
+"""
+
+PROGRAM_SUBMISSION_SUMMARY_SQL = """
+WITH cur AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+)
+SELECT c.programId AS program_id, p.name AS program_name, c.solutionId AS solution_id,
+       s.name AS solution_name, count(*) AS submissions, count(c.completedDate) AS completed,
+       count(c.completedDate) / count(*) AS completion_rate,
+       count(DISTINCT c.createdBy) AS creators, count(DISTINCT c.entityId) AS entities
+FROM cur c LEFT JOIN programs p ON p._id = c.programId LEFT JOIN solutions s ON s._id = c.solutionId
+GROUP BY c.programId, p.name, c.solutionId, s.name
+"""
+
+SOLUTION_COMPLETION_FUNNEL_SQL = """
+WITH cur AS (
+  SELECT 'observation' AS kind, solutionId, status FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+  UNION ALL
+  SELECT 'survey' AS kind, solutionId, status FROM survey_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), g AS (
+  SELECT kind, solutionId AS solution_id, status, count(*) AS submissions FROM cur GROUP BY ALL
+)
+SELECT kind, solution_id, status, submissions,
+       submissions / sum(submissions) OVER (PARTITION BY kind, solution_id) AS share
+FROM g
+"""
+
+ENTITY_COVERAGE_BY_DISTRICT_SQL = """
+WITH schools AS (
+  SELECT _id AS entity_id,
+         list_filter(relatedEntities, lambda r: r.entityType = 'district')[-1]._id AS district_id
+  FROM entities WHERE entityType = 'school'
+), sd AS (SELECT * FROM schools WHERE district_id IS NOT NULL),
+per AS (SELECT district_id, count(*) AS schools FROM sd GROUP BY district_id),
+cur AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), done AS (SELECT * FROM cur WHERE completedDate IS NOT NULL),
+seen AS (
+  SELECT sd.district_id, d.solutionId AS solution_id, count(DISTINCT d.entityId) AS observed_schools
+  FROM done d JOIN sd ON d.entityId = sd.entity_id GROUP BY sd.district_id, d.solutionId
+)
+SELECT seen.district_id, solution_id, schools, observed_schools, observed_schools / schools AS coverage
+FROM seen JOIN per ON per.district_id = seen.district_id
+"""
+
+ECM_NOT_APPLICABLE_RATE_SQL = """
+WITH cur AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), done AS (SELECT * FROM cur WHERE completedDate IS NOT NULL),
+e AS (SELECT _id, solutionId AS solution_id, unnest(evidencesStatus) AS e FROM done)
+SELECT solution_id, e.name AS method, count(DISTINCT _id) AS submissions,
+       count(DISTINCT CASE WHEN e.notApplicable THEN _id END) AS marked_na,
+       count(DISTINCT CASE WHEN e.notApplicable THEN _id END) / count(DISTINCT _id) AS na_rate
+FROM e WHERE e.name IS NOT NULL GROUP BY solution_id, e.name
+"""
+
+SOLUTION_SCORE_SUMMARY_SQL = """
+WITH cur AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), done AS (SELECT * FROM cur WHERE completedDate IS NOT NULL)
+SELECT s._id AS solution_id, count(*) AS submissions, count(d.pointsBasedPercentageScore) AS scored,
+       avg(d.pointsBasedPercentageScore) AS mean_percentage,
+       min(d.pointsBasedPercentageScore) AS min_percentage,
+       max(d.pointsBasedPercentageScore) AS max_percentage,
+       avg(CASE WHEN d.pointsBasedPercentageScore IS NOT NULL THEN d.pointsBasedMaxScore END) AS mean_max_score
+FROM done d JOIN solutions s ON s._id = d.solutionId AND s.scoringSystem = 'pointsBasedScoring'
+GROUP BY s._id
+"""
+
+DAILY_COMPLETED_SUBMISSIONS_SQL = """
+WITH cur AS (
+  SELECT 'observation' AS kind, programId, createdBy, completedDate FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+  UNION ALL
+  SELECT 'survey' AS kind, programId, createdBy, completedDate FROM survey_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+)
+SELECT CAST(timezone('UTC', completedDate) AS DATE) AS day, kind, programId AS program_id,
+       count(*) AS completed, count(DISTINCT createdBy) AS creators
+FROM cur WHERE completedDate IS NOT NULL GROUP BY ALL
+"""
+
+ROLLING_7DAY_COMPLETIONS_SQL = """
+WITH cur AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), d AS (
+  SELECT solutionId AS solution_id, CAST(timezone('UTC', completedDate) AS DATE) AS day, entityId
+  FROM cur WHERE completedDate IS NOT NULL
+), days AS (SELECT solution_id, day, count(*) AS completed_day FROM d GROUP BY ALL)
+SELECT a.solution_id, a.day, a.completed_day,
+       (SELECT count(*) FROM d WHERE d.solution_id IS NOT DISTINCT FROM a.solution_id
+          AND d.day BETWEEN a.day - 6 AND a.day) AS completed_7d,
+       (SELECT count(DISTINCT d.entityId) FROM d WHERE d.solution_id IS NOT DISTINCT FROM a.solution_id
+          AND d.day BETWEEN a.day - 6 AND a.day) AS schools_7d
+FROM days a
+"""
+
+TOP_SCHOOLS_BY_OBSERVATIONS_SQL = """
+WITH dist AS (
+  SELECT _id AS eid, metaInformation.name AS school_name,
+         list_filter(relatedEntities, lambda r: r.entityType = 'district')[-1]._id AS district_id
+  FROM entities
+), cur AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), c AS (
+  SELECT dist.district_id, d.entityId, count(*) AS completed
+  FROM cur d JOIN dist ON d.entityId = dist.eid
+  WHERE d.completedDate IS NOT NULL AND dist.district_id IS NOT NULL
+  GROUP BY dist.district_id, d.entityId
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY district_id ORDER BY completed DESC, entityId) AS rk FROM c
+)
+SELECT r.district_id, CAST(rk AS INTEGER) AS rank, r.entityId AS school_id, dist.school_name, completed
+FROM r LEFT JOIN dist ON dist.eid = r.entityId WHERE rk <= 10
+"""
+
+SUBMISSION_TIME_TO_COMPLETE_SQL = """
+WITH cur AS (
+  SELECT 'observation' AS kind, solutionId, createdAt, completedDate FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+  UNION ALL
+  SELECT 'survey' AS kind, solutionId, createdAt, completedDate FROM survey_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), h AS (
+  SELECT kind, solutionId AS solution_id,
+         (epoch_us(completedDate) - epoch_us(createdAt)) / 3600000000.0 AS hours
+  FROM cur WHERE completedDate IS NOT NULL AND createdAt IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY kind, solution_id ORDER BY hours) AS pos,
+         count(*) OVER (PARTITION BY kind, solution_id) AS n
+  FROM h
+)
+SELECT kind, solution_id, count(*) AS submissions, avg(hours) AS mean_hours, min(hours) AS min_hours,
+       max(hours) AS max_hours, max(CASE WHEN pos = CAST(ceil(n / 2) AS BIGINT) THEN hours END) AS median_hours,
+       count(*) FILTER (WHERE hours > 720) AS over_30_days
+FROM r GROUP BY kind, solution_id
+"""

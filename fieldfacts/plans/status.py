@@ -145,3 +145,70 @@ def run_daily_refresh(spark: SparkSession, base: str, out_root: str) -> DataFram
 def daily_batch_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Run the daily refresh into the published folder under the session's shared folder."""
     return run_daily_refresh(spark, base, f"{shared_dir(spark)}/published")
+
+
+# Reference SQL (DuckDB, over the landed tables as views) stating what the jobs
+# above return; the tests compare each job with its statement.
+
+SUBMISSION_APP_ROUTING_SQL = """
+WITH cur AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), a AS (SELECT _id, coalesce(lower(appInformation.appName), 'fieldkit') AS app_name FROM cur)
+SELECT _id AS submission_id, app_name,
+       CASE app_name WHEN 'fieldkit' THEN 'survey' WHEN 'learnhub' THEN 'integrated' ELSE 'dropped' END AS branch
+FROM a
+"""
+
+FACT_TIME_BOUNDS_SQL = """
+WITH cur AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+)
+SELECT min(updatedAt) AS min_time, max(updatedAt) AS max_time,
+       strftime(timezone('UTC', min(updatedAt)), '%Y-%m-%-d') || '_'
+         || strftime(timezone('UTC', max(updatedAt)), '%Y-%m-%-d') AS label
+FROM cur
+"""
+
+OBSERVATION_STATUS_SQL = """
+WITH cur AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), users AS (
+  SELECT user_id, coalesce(profile['usersubtype'], '') AS p_role,
+         coalesce(profile['district'], '') AS p_district, coalesce(profile['schoolname'], '') AS p_school
+  FROM user_profiles WHERE cardinality(profile) > 0
+), s AS (
+  SELECT c._id AS submission_id, c.status, c.createdBy AS user_id,
+         coalesce(lower(c.appInformation.appName), 'fieldkit') AS app_name,
+         sol.name AS solution_name, p.name AS program_name,
+         strftime(timezone('UTC', c.updatedAt), '%Y-%m-%dT%H:%M:%S') || '.000Z' AS completedDate,
+         CASE WHEN c.evidencesStatus IS NULL THEN NULL
+              WHEN len(list_filter(c.evidencesStatus,
+                       lambda e: coalesce(e.notApplicable, false) AND e.name IS NULL)) > 0 THEN NULL
+              ELSE array_to_string(list_transform(
+                       list_filter(c.evidencesStatus, lambda e: coalesce(e.notApplicable, false)),
+                       lambda e: e.name || ';'), '') END AS ecm_marked_na,
+         u.p_role, u.p_district, u.p_school
+  FROM cur c
+  JOIN solutions sol ON sol._id = c.solutionId AND sol.type = 'observation'
+  JOIN programs p ON p._id = c.programId
+  JOIN users u ON u.user_id = c.createdBy
+), roles_x AS (
+  SELECT _source.data.userId AS user_id, unnest(_source.data.roles) AS r FROM user_roles WHERE _type = '_doc'
+), re AS (SELECT user_id, r.roleId AS role_id, unnest(r.entities) AS entity_id FROM roles_x),
+tele AS (SELECT _id AS entity_id, unnest(telemetry_entities) AS m FROM entities),
+places AS (
+  SELECT DISTINCT re.user_id, ro.title AS role_title, tele.m['district_name'] AS district_name,
+         tele.m['school_name'] AS school_name
+  FROM re JOIN roles ro ON ro._id = re.role_id JOIN tele ON tele.entity_id = re.entity_id
+)
+SELECT s.submission_id, s.status, s.user_id, s.app_name, s.solution_name, s.program_name, s.completedDate,
+       s.ecm_marked_na, pl.role_title, pl.district_name, pl.school_name
+FROM s LEFT JOIN places pl ON pl.user_id = s.user_id WHERE s.app_name = 'fieldkit'
+UNION
+SELECT submission_id, status, user_id, app_name, solution_name, program_name, completedDate, ecm_marked_na,
+       p_role, p_district, p_school
+FROM s WHERE app_name = 'learnhub'
+"""
