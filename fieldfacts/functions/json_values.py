@@ -36,18 +36,43 @@ def is_json_list(text: Column) -> Column:
     return F.schema_of_variant(F.try_parse_json(text)).startswith("ARRAY")
 
 
-def display_text(variant: Column) -> Column:
-    """How an answer is shown: strings unquoted, anything else as compact JSON."""
-    return F.when(F.schema_of_variant(variant) == F.lit("STRING"),
-                  F.try_variant_get(variant, "$", "string")).otherwise(F.to_json(variant))
-
-
-def list_elements(text: Column) -> Column:
-    """Elements of a JSON list as variants; NULL when the text is not a list."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
-
-
-def decoded_text(variant: Column) -> Column:
-    """A JSON text field decoded: the string itself, NULL for JSON null, else compact JSON."""
-    return F.when(F.is_variant_null(variant), F.lit(None).cast("string")).otherwise(
-        display_text(variant))
+def display_text(variant: Column, raw_text: Column) -> Column:
+    """How an answer is shown: strings unquoted, anything else as its JSON text.
+
+    Numbers keep the text they were written with (``9.0`` stays ``9.0``), so the
+    text comes from ``raw_text``; the variant only tells the JSON type.
+    """
+    kind = F.schema_of_variant(variant)
+    return (F.when(variant.isNull(), F.lit(None).cast("string"))
+             .when(kind == F.lit("STRING"), F.try_variant_get(variant, "$", "string"))
+             .when(F.is_variant_null(variant), F.lit("null"))
+             .otherwise(F.trim(raw_text)))
+
+
+def json_text(variant: Column, raw_text: Column) -> Column:
+    """Compact JSON text of a value: a string quoted, anything else as written."""
+    kind = F.schema_of_variant(variant)
+    return (F.when(variant.isNull(), F.lit(None).cast("string"))
+             .when(kind == F.lit("STRING"), F.to_json(variant))
+             .when(F.is_variant_null(variant), F.lit("null"))
+             .otherwise(F.trim(raw_text)))
+
+
+def list_elements(variant: Column, raw_text: Column) -> Column:
+    """Elements of a JSON list as ``struct<v variant, t string>`` (value and its text)."""
+    vs = F.try_variant_get(variant, "$", "array<variant>")
+    ts = F.from_json(raw_text, "array<string>")
+    return F.transform(vs, lambda e, i: F.struct(e.alias("v"), F.get(ts, i).alias("t")))
+
+
+def decoded_text(variant: Column, raw_text: Column | None = None) -> Column:
+    """A JSON text field decoded: the string itself, NULL for JSON null, else its JSON text.
+
+    With ``raw_text`` other values keep the text they were written with;
+    without it they are rendered from the variant.
+    """
+    kind = F.schema_of_variant(variant)
+    other = F.to_json(variant) if raw_text is None else F.trim(raw_text)
+    return (F.when(variant.isNull() | F.is_variant_null(variant), F.lit(None).cast("string"))
+             .when(kind == F.lit("STRING"), F.try_variant_get(variant, "$", "string"))
+             .otherwise(other))

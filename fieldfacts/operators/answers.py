@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldfacts.functions import json_values as jv
-from fieldfacts.sources.schemas import MATRIX_VALUE
+from fieldfacts.sources.schemas import MATRIX_VALUE, MATRIX_VALUE_TEXT
 
 # Response types that answer facts emit at top level.
 EMITTED_TYPES = ["text", "radio", "multiselect", "slider", "number", "date", "matrix"]
@@ -32,6 +32,24 @@ def matrix_instances(value_text: Column) -> Column:
     return F.from_json(value_text, MATRIX_VALUE)
 
 
+def matrix_children(value_text: Column) -> Column:
+    """Children of a matrix value: array of ``struct<instance_id, child_key, unit>``.
+
+    The value is parsed twice: with variant-typed ``value``/``remarks`` (which
+    keep the JSON type) and with a text-typed ``value``, which keeps each
+    number exactly as written. The child's ``unit`` carries both, the text as
+    ``value_text``. Instances count from 1 in document order.
+    """
+    inst = matrix_instances(value_text)
+    text = F.from_json(value_text, MATRIX_VALUE_TEXT)
+    per_instance = F.transform(inst, lambda m, i: F.transform(
+        F.map_entries(m), lambda e, j: F.struct(
+            (i + 1).cast("int").alias("instance_id"), e.getField("key").alias("child_key"),
+            e.getField("value").withField(
+                "value_text", F.get(F.map_values(F.get(text, i)), j).getField("value")).alias("unit"))))
+    return F.flatten(F.filter(per_instance, lambda a: a.isNotNull()))
+
+
 def explode_matrix(answers: DataFrame, *keep: str) -> DataFrame:
     """One row per matrix instance and child answer, in document order.
 
@@ -42,16 +60,20 @@ def explode_matrix(answers: DataFrame, *keep: str) -> DataFrame:
         *keep, F.col("answer.qid").alias("parent_qid"),
         F.col("answer.criteriaId").alias("parent_criteria_id"),
         F.col("answer.evidenceMethod").alias("parent_ecm"),
-        F.posexplode(matrix_instances(F.col("answer.value"))).alias("instance_pos", "instance"))
+        F.explode(matrix_children(F.col("answer.value"))).alias("c"))
     return inst.select(*keep, "parent_qid", "parent_criteria_id", "parent_ecm",
-                       (F.col("instance_pos") + 1).cast("int").alias("instance_id"),
-                       F.explode("instance").alias("child_key", "child"))
+                       F.col("c.instance_id").alias("instance_id"), F.col("c.child_key").alias("child_key"),
+                       F.col("c.unit").alias("child"))
 
 
 def as_variant_answer(answer: Column) -> Column:
-    """A top-level answer with ``value``/``remarks`` parsed to variants, like a matrix child."""
+    """A top-level answer with ``value``/``remarks`` parsed to variants, like a matrix child.
+
+    The raw JSON text of the value stays in ``value_text``.
+    """
     return answer.withField("value", jv.parsed(answer.getField("value"))) \
-                 .withField("remarks", jv.parsed(answer.getField("remarks")))
+                 .withField("remarks", jv.parsed(answer.getField("remarks"))) \
+                 .withField("value_text", answer.getField("value"))
 
 
 def answer_units(answers: DataFrame, *keep: str) -> DataFrame:
@@ -60,7 +82,7 @@ def answer_units(answers: DataFrame, *keep: str) -> DataFrame:
     A matrix answer whose value holds at least one instance is replaced by its
     children (``instance_id`` 1..n, the parent answer kept in ``parent``); every
     other answer stays, with ``instance_id`` and ``parent`` NULL. ``unit`` has
-    variant value and remarks in both cases.
+    variant value and remarks in both cases, and the value's text in ``value_text``.
     """
     parent_type = answers.schema["answer"].dataType.simpleString()
     base = answers.withColumn("_instances", F.when(
@@ -72,10 +94,9 @@ def answer_units(answers: DataFrame, *keep: str) -> DataFrame:
         F.lit(None).cast(parent_type).alias("parent"))
     children = (base.where(expand)
                 .select(*keep, F.col("answer").alias("parent"),
-                        F.posexplode("_instances").alias("instance_pos", "instance"))
-                .select(*keep, "parent", (F.col("instance_pos") + 1).cast("int").alias("instance_id"),
-                        F.explode("instance").alias("child_key", "unit"))
-                .select(*keep, "instance_id", "unit", "parent"))
+                        F.explode(matrix_children(F.col("answer.value"))).alias("c"))
+                .select(*keep, F.col("c.instance_id").alias("instance_id"), F.col("c.unit").alias("unit"),
+                        "parent"))
     return top.unionByName(children)
 
 
@@ -104,10 +125,11 @@ def emitted_rows(unit: Column, options: Column) -> Column:
     * the unanswered value "" additionally emits one row labelled ''.
     """
     v = unit.getField("value")
+    raw = unit.getField("value_text")
     kind = F.schema_of_variant(v)
     labels = unit.getField("payload").getField("labels")
     first_label = F.get(labels, 0)
-    shown = jv.display_text(v)
+    shown = jv.display_text(v, raw)
     canon = F.to_json(v)
     row_t = "array<struct<answer:string,label:string>>"
     empty = F.array().cast(row_t)
@@ -117,11 +139,11 @@ def emitted_rows(unit: Column, options: Column) -> Column:
     single = F.when(kind.isin("STRING", *_INT_TYPES), F.transform(
         F.filter(options, lambda o: o.getField("cv") == canon),
         lambda o: F.struct(shown.alias("answer"), F.coalesce(first_label, F.lit("")).alias("label"))))
-    elements = F.try_variant_get(v, "$", "array<variant>")
+    elements = jv.list_elements(v, raw)
     multi = F.when(kind.startswith("ARRAY"), F.flatten(F.transform(
         elements,
-        lambda e: F.transform(F.filter(options, lambda o: o.getField("cv") == F.to_json(e)),
-                              lambda o: F.struct(jv.display_text(e).alias("answer"),
+        lambda e: F.transform(F.filter(options, lambda o: o.getField("cv") == F.to_json(e.getField("v"))),
+                              lambda o: F.struct(jv.display_text(e.getField("v"), e.getField("t")).alias("answer"),
                                                  o.getField("label").alias("label"))))))
     unanswered = F.when((kind == "STRING") & (canon == F.lit('""')),
                         F.array(F.struct(F.lit("").alias("answer"), F.lit("").alias("label"))))

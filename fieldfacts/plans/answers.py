@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfacts.functions import json_values as jv
 from fieldfacts.functions.geo import geofence_verdict, parse_gps
 from fieldfacts.operators.answers import (EMITTED_TYPES, answer_units, emitted_rows,
                                           explode_answers, explode_matrix, option_catalog)
 from fieldfacts.operators.catalog import question_section_rows
+from fieldfacts.plans.catalog import QUESTION_SECTIONS_SQL
 from fieldfacts.operators.places import district_of_entity
 from fieldfacts.sources.tables import current_completed, read_table
 
@@ -64,7 +66,7 @@ def matrix_instance_answers(spark: SparkSession, base: str) -> DataFrame:
         F.col("_id").alias("submission_id"), F.col("parent_qid").alias("parent_question_id"),
         "instance_id", F.col("child.qid").alias("child_question_id"),
         F.col("child.responseType").alias("child_response_type"),
-        F.to_json(F.col("child.value")).alias("child_value"),
+        jv.json_text(F.col("child.value"), F.col("child.value_text")).alias("child_value"),
         F.coalesce(F.size("child.fileName"), F.lit(0)).cast("int").alias("child_file_count"))
 
 
@@ -196,3 +198,157 @@ def question_response_distribution(spark: SparkSession, base: str) -> DataFrame:
              .join(q, per["question_id"] == q["_qid"], "left")
     return out.select("question_id", "question_external_id", "answer", "label", "responses",
                       "submissions", (F.col("responses") / F.col("_total")).alias("share"))
+
+
+# Reference SQL (DuckDB, over the landed tables as views) stating what the jobs
+# above return; the tests compare each job with its statement.
+
+ANSWER_OPTION_ROWS_SQL = r"""
+WITH cur AS (
+  SELECT _id, 'observation' AS kind, answers, completedDate FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+  UNION ALL
+  SELECT _id, 'survey' AS kind, answers, completedDate FROM survey_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), top AS (SELECT _id, kind, unnest(map_values(answers)) AS a FROM cur WHERE completedDate IS NOT NULL),
+top2 AS (
+  SELECT _id, kind, a.qid AS qid, a.value AS v, a.payload.labels AS labels,
+         coalesce(a.responseType = 'matrix' AND json_valid(a.value) AND json_type(a.value) = 'ARRAY'
+                  AND json_array_length(a.value) > 0, false) AS expand
+  FROM top WHERE a.responseType IN ('text', 'radio', 'multiselect', 'slider', 'number', 'date', 'matrix')
+), inst AS (
+  SELECT _id, kind, v, unnest(range(1, CAST(json_array_length(v) AS BIGINT) + 1)) AS i FROM top2 WHERE expand
+), kids AS (
+  SELECT _id, kind, i, json_extract(v, '$[' || (i - 1) || ']') AS inst,
+         unnest(json_keys(json_extract(v, '$[' || (i - 1) || ']'))) AS k FROM inst
+), kids2 AS (
+  SELECT _id, kind, i, json_extract(inst, '$."' || k || '"') AS c FROM kids
+), units AS (
+  SELECT _id, kind, qid, NULL::INTEGER AS instance_id, v, labels FROM top2 WHERE NOT expand
+  UNION ALL
+  SELECT _id, kind, json_extract_string(c, '$.qid'), CAST(i AS INTEGER), json_extract(c, '$.value')::VARCHAR,
+         json_extract_string(c, '$.payload.labels[*]') FROM kids2
+), k AS (
+  SELECT units.*, q.options AS opts,
+         CASE WHEN v IS NOT NULL AND json_valid(v) THEN json_type(v) END AS kt,
+         CASE WHEN v IS NOT NULL AND json_valid(v) THEN json(v)::VARCHAR END AS cv,
+         CASE WHEN v IS NULL OR NOT json_valid(v) THEN NULL
+              WHEN json_type(v) = 'VARCHAR' THEN json_extract_string(v, '$') ELSE json(v)::VARCHAR END AS shown
+  FROM units JOIN questions q ON q._id = units.qid
+), elems AS (
+  SELECT _id, kind, qid, instance_id, opts, unnest(json_extract(v, '$[*]')) AS e FROM k WHERE kt = 'ARRAY'
+)
+SELECT _id AS submission_id, kind, qid AS question_id, instance_id, shown AS answer, labels[1] AS label
+FROM k WHERE coalesce(len(opts), 0) = 0 AND coalesce(len(labels), 0) > 0
+UNION ALL
+SELECT _id, kind, qid, instance_id, shown, coalesce(labels[1], '')
+FROM (SELECT *, unnest(list_filter(opts, lambda o: json_valid(o.value) AND json(o.value)::VARCHAR = cv)) AS o
+      FROM k WHERE kt IN ('VARCHAR', 'BIGINT'))
+UNION ALL
+SELECT _id, kind, qid, instance_id,
+       CASE WHEN json_type(e) = 'VARCHAR' THEN json_extract_string(e, '$') ELSE json(e)::VARCHAR END, o.label
+FROM (SELECT *, unnest(list_filter(opts, lambda o: json_valid(o.value) AND json(o.value)::VARCHAR = json(e)::VARCHAR)) AS o
+      FROM elems)
+UNION ALL
+SELECT _id, kind, qid, instance_id, '', '' FROM k WHERE kt = 'VARCHAR' AND shown = ''
+"""
+
+MATRIX_INSTANCE_ANSWERS_SQL = r"""
+WITH cur AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), top AS (SELECT _id, unnest(map_values(answers)) AS a FROM cur WHERE completedDate IS NOT NULL),
+m AS (
+  SELECT _id, a.qid AS parent_qid, a.value AS v FROM top
+  WHERE a.responseType = 'matrix' AND json_valid(a.value) AND json_type(a.value) = 'ARRAY'
+), inst AS (SELECT *, unnest(range(1, CAST(json_array_length(v) AS BIGINT) + 1)) AS i FROM m),
+kids AS (
+  SELECT _id, parent_qid, i, json_extract(v, '$[' || (i - 1) || ']') AS inst,
+         unnest(json_keys(json_extract(v, '$[' || (i - 1) || ']'))) AS k FROM inst
+), kids2 AS (SELECT *, json_extract(inst, '$."' || k || '"') AS c FROM kids)
+SELECT _id AS submission_id, parent_qid AS parent_question_id, CAST(i AS INTEGER) AS instance_id,
+       json_extract_string(c, '$.qid') AS child_question_id,
+       json_extract_string(c, '$.responseType') AS child_response_type,
+       json_extract(c, '$.value')::VARCHAR AS child_value,
+       CAST(coalesce(json_array_length(c, '$.fileName'), 0) AS INTEGER) AS child_file_count
+FROM kids2
+"""
+
+ANSWER_REJECTS_SQL = """
+WITH cur AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), a AS (
+  SELECT _id, title, unnest(map_values(answers)) AS a FROM cur
+  WHERE completedDate IS NOT NULL AND answers IS NOT NULL
+), r AS (
+  SELECT _id AS submission_id, a.qid AS question_id,
+         list_filter([CASE WHEN a.value IS NULL THEN 'value' END, CASE WHEN a.payload IS NULL THEN 'payload' END,
+                      CASE WHEN a.remarks IS NULL THEN 'remarks' END,
+                      CASE WHEN a.fileName IS NULL THEN 'fileName' END,
+                      CASE WHEN a.criteriaId IS NULL THEN 'criteriaId' END,
+                      CASE WHEN a.evidenceMethod IS NULL THEN 'evidenceMethod' END,
+                      CASE WHEN title IS NULL THEN 'title' END], lambda x: x IS NOT NULL) AS reasons
+  FROM a
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
+ANSWER_POINTS_SCORES_SQL = """
+WITH cur AS (
+  SELECT _id, 'observation' AS kind, solutionId, pointsBasedMaxScore, pointsBasedScoreAchieved,
+         pointsBasedPercentageScore, answers, completedDate FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+  UNION ALL
+  SELECT _id, 'survey' AS kind, solutionId, pointsBasedMaxScore, pointsBasedScoreAchieved,
+         pointsBasedPercentageScore, answers, completedDate FROM survey_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), a AS (
+  SELECT c.*, coalesce(s.scoringSystem = 'pointsBasedScoring', false) AS pts, unnest(map_values(answers)) AS a
+  FROM cur c LEFT JOIN solutions s ON s._id = c.solutionId WHERE c.completedDate IS NOT NULL
+)
+SELECT _id AS submission_id, kind, a.qid AS question_id,
+       CASE WHEN pts THEN pointsBasedMaxScore END AS totalScore,
+       CASE WHEN pts THEN pointsBasedScoreAchieved END AS scoreAchieved,
+       CASE WHEN pts THEN pointsBasedPercentageScore END AS totalpercentage,
+       CASE WHEN pts THEN a.maxScore END AS maxScore, CASE WHEN pts THEN a.scoreAchieved END AS minScore,
+       CASE WHEN pts THEN a.percentageScore END AS percentageScore,
+       CASE WHEN pts THEN a.pointsBasedScoreInParent END AS pointsBasedScoreInParent
+FROM a
+"""
+
+QUESTION_RESPONSE_DISTRIBUTION_SQL = """
+WITH r AS (""" + ANSWER_OPTION_ROWS_SQL + """),
+g AS (SELECT question_id, answer, label, count(*) AS responses, count(DISTINCT submission_id) AS submissions
+      FROM r GROUP BY question_id, answer, label),
+t AS (SELECT question_id, count(*) AS total FROM r GROUP BY question_id)
+SELECT g.question_id, q.externalId AS question_external_id, g.answer, g.label, g.responses, g.submissions,
+       g.responses / t.total AS share
+FROM g JOIN t ON t.question_id IS NOT DISTINCT FROM g.question_id LEFT JOIN questions q ON q._id = g.question_id
+"""
+
+MATRIX_PARENT_CONTEXT_SQL = r"""
+WITH cur AS (
+  SELECT * FROM observation_submissions
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1
+), top AS (SELECT _id, unnest(map_values(answers)) AS a FROM cur WHERE completedDate IS NOT NULL),
+m AS (
+  SELECT _id, a.qid AS parent_qid, a.criteriaId AS parent_cid, a.value AS v FROM top
+  WHERE a.responseType = 'matrix' AND json_valid(a.value) AND json_type(a.value) = 'ARRAY'
+), inst AS (SELECT *, unnest(range(1, CAST(json_array_length(v) AS BIGINT) + 1)) AS i FROM m),
+kids AS (
+  SELECT _id, parent_qid, parent_cid, i, json_extract(v, '$[' || (i - 1) || ']') AS inst,
+         unnest(json_keys(json_extract(v, '$[' || (i - 1) || ']'))) AS k FROM inst
+), rows AS (
+  SELECT _id, parent_qid, parent_cid, i, json_extract_string(json_extract(inst, '$."' || k || '"'), '$.qid') AS cq
+  FROM kids
+), sec AS (""" + QUESTION_SECTIONS_SQL + """)
+SELECT r._id AS submission_id, CAST(r.i AS INTEGER) AS instance_id, r.cq AS child_question_id,
+       q.question[1] AS instanceParentQuestion, r.parent_qid AS instanceParentId,
+       'matrix' AS instanceParentResponsetype, q.externalId AS instanceParentExternalId,
+       r.parent_cid AS instanceParentCriteriaId, c.externalId AS instanceParentCriteriaExternalId,
+       c.name AS instanceParentCriteriaName, sec.section AS instanceParentSection
+FROM rows r JOIN questions q ON q._id = r.parent_qid
+JOIN sec ON sec.criteria_id = r.parent_cid AND sec.question_id = r.parent_qid
+LEFT JOIN criteria_questions c ON c._id = r.parent_cid
+"""

@@ -28,6 +28,9 @@ MATRIX_CHILD = (
     "percentageScore:double,pointsBasedScoreInParent:double>"
 )
 MATRIX_VALUE = f"array<map<string,{MATRIX_CHILD}>>"
+# The same instances with only the child value, kept as text: a string child value
+# comes back unquoted, any other value as its JSON text (numbers as written).
+MATRIX_VALUE_TEXT = "array<map<string,struct<value:string>>>"
 
 OBSERVATION_SUBMISSIONS = (
     "_id string, status string, title string, submissionNumber bigint, createdBy string, "
