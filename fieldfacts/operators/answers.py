@@ -32,16 +32,17 @@ def matrix_instances(value_text: Column) -> Column:
     return F.from_json(value_text, MATRIX_VALUE)
 
 
-def matrix_children(value_text: Column) -> Column:
+def matrix_children(value_text: Column, instances: Column | None = None, texts: Column | None = None) -> Column:
     """Children of a matrix value: array of ``struct<instance_id, child_key, unit>``.
 
     The value is parsed twice: with variant-typed ``value``/``remarks`` (which
     keep the JSON type) and with a text-typed ``value``, which keeps each
     number exactly as written. The child's ``unit`` carries both, the text as
-    ``value_text``. Instances count from 1 in document order.
+    ``value_text``. Instances count from 1 in document order. Callers that
+    already hold the parsed ``instances`` and ``texts`` pass them in.
     """
-    inst = matrix_instances(value_text)
-    text = F.from_json(value_text, MATRIX_VALUE_TEXT)
+    inst = matrix_instances(value_text) if instances is None else instances
+    text = F.from_json(value_text, MATRIX_VALUE_TEXT) if texts is None else texts
     per_instance = F.transform(inst, lambda m, i: F.transform(
         F.map_entries(m), lambda e, j: F.struct(
             (i + 1).cast("int").alias("instance_id"), e.getField("key").alias("child_key"),
@@ -83,21 +84,27 @@ def answer_units(answers: DataFrame, *keep: str) -> DataFrame:
     children (``instance_id`` 1..n, the parent answer kept in ``parent``); every
     other answer stays, with ``instance_id`` and ``parent`` NULL. ``unit`` has
     variant value and remarks in both cases, and the value's text in ``value_text``.
+    Both cases come out of one generator, so the input is computed once.
     """
     parent_type = answers.schema["answer"].dataType.simpleString()
-    base = answers.withColumn("_instances", F.when(
-        F.col("answer.responseType") == "matrix", matrix_instances(F.col("answer.value"))))
-    expand = F.coalesce(F.size("_instances") > 0, F.lit(False))
-    top = base.where(~expand).select(
-        *keep, F.lit(None).cast("int").alias("instance_id"),
-        as_variant_answer(F.col("answer")).alias("unit"),
-        F.lit(None).cast(parent_type).alias("parent"))
-    children = (base.where(expand)
-                .select(*keep, F.col("answer").alias("parent"),
-                        F.explode(matrix_children(F.col("answer.value"))).alias("c"))
-                .select(*keep, F.col("c.instance_id").alias("instance_id"), F.col("c.unit").alias("unit"),
-                        "parent"))
-    return top.unionByName(children)
+    answer = F.col("answer")
+    is_matrix = answer.getField("responseType") == "matrix"
+    # Parse each matrix value once; the children are built from the parsed columns.
+    parsed = answers.withColumns({
+        "_inst": F.when(is_matrix, matrix_instances(answer.getField("value"))),
+        "_text": F.when(is_matrix, F.from_json(answer.getField("value"), MATRIX_VALUE_TEXT)),
+    })
+    expand = F.coalesce(F.size("_inst") > 0, F.lit(False))
+    own = F.array(F.struct(F.lit(None).cast("int").alias("instance_id"),
+                           as_variant_answer(answer).alias("unit"),
+                           F.lit(None).cast(parent_type).alias("parent")))
+    children = F.transform(matrix_children(answer.getField("value"), F.col("_inst"), F.col("_text")),
+                           lambda c: F.struct(c.getField("instance_id").alias("instance_id"),
+                                              c.getField("unit").alias("unit"), answer.alias("parent")))
+    units = F.when(expand, children).otherwise(own)
+    return parsed.select(*keep, F.explode(units).alias("u")).select(
+        *keep, F.col("u.instance_id").alias("instance_id"), F.col("u.unit").alias("unit"),
+        F.col("u.parent").alias("parent"))
 
 
 def option_catalog(questions: DataFrame) -> DataFrame:
@@ -123,29 +130,51 @@ def emitted_rows(unit: Column, options: Column) -> Column:
     * a list value emits one row per (element, equal option) pair, labelled
       with the option's label; repeated elements repeat;
     * the unanswered value "" additionally emits one row labelled ''.
+
+    Prefer :func:`with_emitted_rows`, which computes the per-answer values once
+    instead of inside every option comparison.
     """
     v = unit.getField("value")
-    raw = unit.getField("value_text")
-    kind = F.schema_of_variant(v)
-    labels = unit.getField("payload").getField("labels")
+    return _emitted(v, F.schema_of_variant(v), F.to_json(v), jv.display_text(v, unit.getField("value_text")),
+                    unit.getField("payload").getField("labels"), jv.list_elements(v, unit.getField("value_text")),
+                    options)
+
+
+def _emitted(v, kind, canon, shown, labels, elements, options):
     first_label = F.get(labels, 0)
-    shown = jv.display_text(v, raw)
-    canon = F.to_json(v)
     row_t = "array<struct<answer:string,label:string>>"
     empty = F.array().cast(row_t)
-
     free = F.when((F.size(options) == 0) & (F.coalesce(F.size(labels), F.lit(0)) > 0),
                   F.array(F.struct(shown.alias("answer"), first_label.alias("label"))))
     single = F.when(kind.isin("STRING", *_INT_TYPES), F.transform(
         F.filter(options, lambda o: o.getField("cv") == canon),
         lambda o: F.struct(shown.alias("answer"), F.coalesce(first_label, F.lit("")).alias("label"))))
-    elements = jv.list_elements(v, raw)
     multi = F.when(kind.startswith("ARRAY"), F.flatten(F.transform(
         elements,
-        lambda e: F.transform(F.filter(options, lambda o: o.getField("cv") == F.to_json(e.getField("v"))),
-                              lambda o: F.struct(jv.display_text(e.getField("v"), e.getField("t")).alias("answer"),
+        lambda e: F.transform(F.filter(options, lambda o: o.getField("cv") == e.getField("cv")),
+                              lambda o: F.struct(e.getField("shown").alias("answer"),
                                                  o.getField("label").alias("label"))))))
     unanswered = F.when((kind == "STRING") & (canon == F.lit('""')),
                         F.array(F.struct(F.lit("").alias("answer"), F.lit("").alias("label"))))
     return F.concat(F.coalesce(free.cast(row_t), empty), F.coalesce(single.cast(row_t), empty),
                     F.coalesce(multi.cast(row_t), empty), F.coalesce(unanswered.cast(row_t), empty))
+
+
+def with_emitted_rows(units: DataFrame, options: str = "q_options", out: str = "row") -> DataFrame:
+    """Explode each unit (``unit`` column) into the rows it emits, as ``out``.
+
+    The value's JSON type, canonical text, shown text and list elements are
+    computed once per answer as columns, then matched against the options.
+    """
+    unit = F.col("unit")
+    v = unit.getField("value")
+    raw = unit.getField("value_text")
+    prepared = units.withColumns({
+        "_kind": F.schema_of_variant(v), "_canon": F.to_json(v), "_shown": jv.display_text(v, raw),
+        "_elements": F.transform(jv.list_elements(v, raw), lambda e: F.struct(
+            F.to_json(e.getField("v")).alias("cv"),
+            jv.display_text(e.getField("v"), e.getField("t")).alias("shown"))),
+    })
+    rows = _emitted(v, F.col("_kind"), F.col("_canon"), F.col("_shown"),
+                    unit.getField("payload").getField("labels"), F.col("_elements"), F.col(options))
+    return prepared.withColumn(out, F.explode(rows)).drop("_kind", "_canon", "_shown", "_elements")

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from fieldfacts.functions import json_values as jv
 from fieldfacts.functions.geo import parse_gps, with_geofence
-from fieldfacts.operators.answers import (EMITTED_TYPES, answer_units, emitted_rows,
+from fieldfacts.operators.answers import (EMITTED_TYPES, answer_units, with_emitted_rows,
                                           explode_answers, explode_matrix, option_catalog)
 from fieldfacts.operators.catalog import question_section_rows
 from fieldfacts.plans.catalog import QUESTION_SECTIONS_SQL
@@ -43,9 +44,9 @@ def option_rows(subs: DataFrame, questions: DataFrame, *keep: str) -> DataFrame:
     units = answer_units(answers, *keep)
     cat = option_catalog(questions)
     units = units.join(cat, units["unit.qid"] == cat["q_id"], "inner")
-    return units.select(*keep, F.col("unit.qid").alias("question_id"), "instance_id", "unit",
-                        "parent", "q_external_id", "q_text", "q_response_type",
-                        F.explode(emitted_rows(F.col("unit"), F.col("q_options"))).alias("row"))
+    rows = with_emitted_rows(units.select(*keep, F.col("unit.qid").alias("question_id"), "instance_id", "unit",
+                                          "parent", "q_external_id", "q_text", "q_response_type", "q_options"))
+    return rows.drop("q_options")
 
 
 def answer_option_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -184,18 +185,23 @@ def matrix_parent_context(spark: SparkSession, base: str) -> DataFrame:
 
 
 def question_response_distribution(spark: SparkSession, base: str) -> DataFrame:
-    """Per question, how often each (answer, label) was given, with its share."""
+    """Per question, how often each (answer, label) was given, with its share.
+
+    One aggregation over the emitted rows; the per-question total is a window
+    over the aggregated rows (a question's distinct answers), so the rows are
+    expanded once.
+    """
     rows = answer_option_rows(spark, base)
     per = rows.groupBy("question_id", "answer", "label").agg(
         F.count(F.lit(1)).alias("responses"),
         F.countDistinct("submission_id").alias("submissions"))
-    totals = rows.groupBy(F.col("question_id").alias("_tq")).agg(F.count(F.lit(1)).alias("_total"))
+    total = F.sum("responses").over(Window.partitionBy("question_id"))
     q = read_table(spark, base, "questions").select(
         F.col("_id").alias("_qid"), F.col("externalId").alias("question_external_id"))
-    out = per.join(totals, per["question_id"].eqNullSafe(totals["_tq"]), "inner") \
+    out = per.withColumn("share", F.col("responses") / total) \
              .join(q, per["question_id"] == q["_qid"], "left")
     return out.select("question_id", "question_external_id", "answer", "label", "responses",
-                      "submissions", (F.col("responses") / F.col("_total")).alias("share"))
+                      "submissions", "share")
 
 
 # Reference SQL (DuckDB, over the landed tables as views) stating what the jobs

@@ -37,15 +37,16 @@ def project_fact_rows(projects: DataFrame, user_profiles: DataFrame,
     or empty array contributes one null element; projects of unknown creators
     give no rows; deleted items stay, flagged.
     """
-    p = (projects
-         .withColumn("category", F.explode_outer("categories"))
-         .withColumn("task", F.explode_outer("tasks"))
-         .withColumn("attachment", F.explode_outer("task.attachments"))
-         .withColumn("sub_task", F.explode_outer("task.children")))
     users = user_profiles.select(
         F.col("user_id"), F.coalesce(F.col("profile").getItem("district"), F.lit("")).alias("district_name"),
         F.coalesce(F.col("profile").getItem("schoolname"), F.lit("")).alias("school_name"))
-    p = p.join(users, p["userId"] == users["user_id"], "inner")
+    # Join the creator per project, before the fan-out, so the shuffle moves
+    # projects rather than their expanded rows.
+    p = projects.join(users, projects["userId"] == users["user_id"], "inner")
+    p = (p.withColumn("category", F.explode_outer("categories"))
+          .withColumn("task", F.explode_outer("tasks"))
+          .withColumn("attachment", F.explode_outer("task.attachments"))
+          .withColumn("sub_task", F.explode_outer("task.children")))
     evidence = F.when(F.col("attachment.sourcePath").isNotNull(),
                       F.concat(F.lit(evidence_base), F.col("attachment.sourcePath")))
     rows = p.select(

@@ -106,34 +106,32 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     """Per source table and reference column: current documents, null and dangling references.
 
     Each source is read once: its reference columns are unpivoted into
-    (reference, value) rows and checked with one left join per lookup table.
+    (reference, lookup, value) rows and checked with one left join against all
+    lookup keys tagged by lookup table.
     """
-    lookups = {
-        "solutions": read_table(spark, base, "solutions").select(F.col("_id").alias("_key")),
-        "programs": read_table(spark, base, "programs").select(F.col("_id").alias("_key")),
-        "entities": read_table(spark, base, "entities").select(F.col("_id").alias("_key")),
-        "user_profiles": profiles(spark, base).select(F.col("user_id").alias("_key")),
-    }
-    results = []
+    lookups = (read_table(spark, base, "solutions").select(F.lit("solutions").alias("_lk"), F.col("_id").alias("_key"))
+               .unionByName(read_table(spark, base, "programs").select(F.lit("programs").alias("_lk"),
+                                                                       F.col("_id").alias("_key")))
+               .unionByName(read_table(spark, base, "entities").select(F.lit("entities").alias("_lk"),
+                                                                       F.col("_id").alias("_key")))
+               .unionByName(profiles(spark, base).select(F.lit("user_profiles").alias("_lk"),
+                                                         F.col("user_id").alias("_key")))
+               .distinct().withColumn("_hit", F.lit(True)))
+    parts = []
     for source in dict.fromkeys(s for s, _, _ in REFERENCE_CHECKS):
         checks = [(c, lk) for s, c, lk in REFERENCE_CHECKS if s == source]
         docs = current(spark, base, source, *[c for c, _ in checks])
-        pairs = docs.select(F.explode(F.array(*[
+        parts.append(docs.select(F.lit(source).alias("source"), F.explode(F.array(*[
             F.struct(F.lit(c).alias("reference"), F.lit(lk).alias("lookup"), F.col(c).alias("value"))
-            for c, lk in checks])).alias("p")).select("p.*")
-        for lk in dict.fromkeys(lk for _, lk in checks):
-            part = pairs.where(F.col("lookup") == lk)
-            keys = lookups[lk].distinct().withColumn("_hit", F.lit(True))
-            part = part.join(keys, part["value"] == keys["_key"], "left")
-            results.append(part.groupBy("reference").agg(
-                F.count(F.lit(1)).alias("documents"),
-                F.count(F.when(F.col("value").isNull(), True)).alias("null_refs"),
-                F.count(F.when(F.col("value").isNotNull() & F.col("_hit").isNull(), True)).alias("orphans"))
-                .withColumn("source", F.lit(source)))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select("source", "reference", "documents", "null_refs", "orphans")
+            for c, lk in checks])).alias("p")).select("source", "p.*"))
+    pairs = parts[0]
+    for p in parts[1:]:
+        pairs = pairs.unionByName(p)
+    j = pairs.join(lookups, (pairs["lookup"] == lookups["_lk"]) & (pairs["value"] == lookups["_key"]), "left")
+    return j.groupBy("source", "reference").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.count(F.when(F.col("value").isNull(), True)).alias("null_refs"),
+        F.count(F.when(F.col("value").isNotNull() & F.col("_hit").isNull(), True)).alias("orphans"))
 
 
 def duplicate_submission_rows(spark: SparkSession, base: str) -> DataFrame:
