@@ -75,6 +75,91 @@ def project_facts(spark: SparkSession, base: str) -> DataFrame:
     return project_fact_rows(current(spark, base, "projects", *_PROJECT_READ), profiles(spark, base))
 
 
+# Parameter: the parent channel stamped on every row of the wide project table.
+PARENT_CHANNEL = "fieldkit"
+
+PROJECT_TABLE_COLUMNS = [
+    "project_id", "project_created_type", "project_title", "project_title_editable", "project_description",
+    "project_goal", "project_duration", "project_created_date", "project_updated_date",
+    "project_completed_date", "project_last_sync", "project_deleted_flag", "project_terms_and_condition",
+    "status_of_project", "area_of_improvement", "program_id", "program_externalId", "program_name",
+    "private_program", "createdBy", "parent_channel",
+    "task_id", "tasks", "task_assigned_to", "task_start_date", "task_end_date", "tasks_date", "tasks_status",
+    "task_remarks", "task_evidence", "task_evidence_status", "task_deleted_flag",
+    "sub_task_id", "sub_task", "sub_task_status", "sub_task_date", "sub_task_start_date", "sub_task_end_date",
+    "sub_task_deleted_flag",
+    "school_name", "school_id", "school_externalId", "district_name", "block_name", "cluster_name",
+    "state_name", "channel", "designation", "organisation_name",
+]
+
+
+def project_table_rows(projects: DataFrame, user_profiles: DataFrame, evidence_base: str = EVIDENCE_BASE,
+                       parent_channel: str = PARENT_CHANNEL) -> DataFrame:
+    """The wide project table: every project, task, sub-task and creator column, distinct rows.
+
+    Same grain as :func:`project_fact_rows`. Task and sub-task dates stay as the
+    texts the apps sent; designation is the creator's subtype, NULL when empty.
+    """
+    prof = F.col("profile")
+    users = user_profiles.select(
+        "user_id", *[F.coalesce(prof.getItem(k), F.lit("")).alias(c) for c, k in [
+            ("school_name", "schoolname"), ("school_id", "school"), ("school_externalId", "schooludisecode"),
+            ("district_name", "district"), ("block_name", "block"), ("cluster_name", "cluster"),
+            ("state_name", "state"), ("channel", "rootorgid"), ("organisation_name", "orgname")]],
+        F.nullif(prof.getItem("usersubtype"), F.lit("")).alias("designation"))
+    p = projects.join(users, projects["userId"] == users["user_id"], "inner")
+    p = (p.withColumn("category", F.explode_outer("categories"))
+          .withColumn("task", F.explode_outer("tasks"))
+          .withColumn("attachment", F.explode_outer("task.attachments"))
+          .withColumn("sub_task", F.explode_outer("task.children")))
+    evidence = F.when(F.col("attachment.sourcePath").isNotNull(),
+                      F.concat(F.lit(evidence_base), F.col("attachment.sourcePath")))
+    rows = p.select(
+        F.col("_id").alias("project_id"),
+        F.when(F.col("projectTemplateId").isNotNull(), F.lit("project imported from library"))
+         .otherwise(F.lit("user created project")).alias("project_created_type"),
+        F.coalesce(F.col("solutionInformation.name"), F.col("title")).alias("project_title"),
+        F.col("title").alias("project_title_editable"), F.col("description").alias("project_description"),
+        F.col("metaInformation.goal").alias("project_goal"),
+        F.col("metaInformation.duration").alias("project_duration"),
+        iso_seconds(F.col("createdAt")).alias("project_created_date"),
+        iso_seconds(F.col("updatedAt")).alias("project_updated_date"),
+        F.when(F.col("status") == "completed", iso_seconds(F.col("updatedAt"))).alias("project_completed_date"),
+        iso_seconds(F.col("syncedAt")).alias("project_last_sync"),
+        flag_text(F.col("isDeleted")).alias("project_deleted_flag"),
+        flag_text(F.col("hasAcceptedTAndC")).alias("project_terms_and_condition"),
+        F.col("status").alias("status_of_project"), F.col("category.name").alias("area_of_improvement"),
+        F.col("programId").alias("program_id"), F.col("programExternalId").alias("program_externalId"),
+        F.col("programInformation.name").alias("program_name"),
+        flag_text(F.col("isAPrivateProgram")).alias("private_program"),
+        F.col("userId").alias("createdBy"), F.lit(parent_channel).alias("parent_channel"),
+        F.col("task._id").alias("task_id"), F.col("task.name").alias("tasks"),
+        F.col("task.assignee").alias("task_assigned_to"), F.col("task.startDate").alias("task_start_date"),
+        F.col("task.endDate").alias("task_end_date"), iso_seconds(F.col("task.syncedAt")).alias("tasks_date"),
+        F.col("task.status").alias("tasks_status"), F.col("task.remarks").alias("task_remarks"),
+        evidence.alias("task_evidence"), evidence.isNotNull().alias("task_evidence_status"),
+        flag_text(F.col("task.isDeleted")).alias("task_deleted_flag"),
+        F.col("sub_task._id").alias("sub_task_id"), F.col("sub_task.name").alias("sub_task"),
+        F.col("sub_task.status").alias("sub_task_status"),
+        iso_seconds(F.col("sub_task.syncedAt")).alias("sub_task_date"),
+        F.col("sub_task.startDate").alias("sub_task_start_date"),
+        F.col("sub_task.endDate").alias("sub_task_end_date"),
+        flag_text(F.col("sub_task.isDeleted")).alias("sub_task_deleted_flag"),
+        "school_name", "school_id", "school_externalId", "district_name", "block_name", "cluster_name",
+        "state_name", "channel", "designation", "organisation_name")
+    return rows.distinct()
+
+
+_TABLE_READ = _PROJECT_READ + ["description", "programId", "programExternalId", "programInformation",
+                               "metaInformation", "createdAt", "syncedAt", "hasAcceptedTAndC",
+                               "isAPrivateProgram"]
+
+
+def project_fact_table(spark: SparkSession, base: str) -> DataFrame:
+    """The wide project table with every project, task, sub-task and creator column."""
+    return project_table_rows(current(spark, base, "projects", *_TABLE_READ), profiles(spark, base))
+
+
 def publish_project_facts(spark: SparkSession, base: str, table_dir: str, snapshot_dir: str) -> DataFrame:
     """Rebuild the project fact table, replace the published table and write a JSON-lines snapshot.
 

@@ -103,3 +103,11 @@ def test_timestamp_formats(spark):
     got = [(r.a, r.b) for r in df.select(iso_micros(F.col("t")).alias("a"), iso_seconds(F.col("t")).alias("b")).collect()]
     assert got == [("2021-03-04T05:06:07.120000Z", "2021-03-04T05:06:07.000Z"),
                    ("2021-03-04T05:06:07Z", "2021-03-04T05:06:07.000Z")]
+
+
+def test_wide_table_projects_to_the_narrow_one(spark, sf001):
+    from fieldfacts.plans.projects import project_fact_table
+    narrow = project_facts(spark, sf001)
+    wide = project_fact_table(spark, sf001).select(*narrow.columns).distinct()
+    assert sorted(map(tuple, narrow.collect()), key=repr) == sorted(map(tuple, wide.collect()), key=repr)
+    assert len(project_fact_table(spark, sf001).columns) == 49
