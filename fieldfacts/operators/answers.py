@@ -81,13 +81,16 @@ def answer_units(answers: DataFrame, *keep: str) -> DataFrame:
     """The answers that facts are built from: top-level answers and matrix children.
 
     A matrix answer whose value holds at least one instance is replaced by its
-    children (``instance_id`` 1..n, the parent answer kept in ``parent``); every
+    children (``instance_id`` 1..n, the parent's ids and type kept in ``parent``); every
     other answer stays, with ``instance_id`` and ``parent`` NULL. ``unit`` has
     variant value and remarks in both cases, and the value's text in ``value_text``.
     Both cases come out of one generator, so the input is computed once.
     """
-    parent_type = answers.schema["answer"].dataType.simpleString()
+    parent_type = "struct<qid:string,criteriaId:string,responseType:string,evidenceMethod:string>"
     answer = F.col("answer")
+    # Children carry only the parent's identity, not its whole matrix value.
+    parent = F.struct(*[answer.getField(f).alias(f) for f in ["qid", "criteriaId", "responseType",
+                                                             "evidenceMethod"]])
     is_matrix = answer.getField("responseType") == "matrix"
     # Parse each matrix value once; the children are built from the parsed columns.
     parsed = answers.withColumns({
@@ -100,7 +103,7 @@ def answer_units(answers: DataFrame, *keep: str) -> DataFrame:
                            F.lit(None).cast(parent_type).alias("parent")))
     children = F.transform(matrix_children(answer.getField("value"), F.col("_inst"), F.col("_text")),
                            lambda c: F.struct(c.getField("instance_id").alias("instance_id"),
-                                              c.getField("unit").alias("unit"), answer.alias("parent")))
+                                              c.getField("unit").alias("unit"), parent.alias("parent")))
     units = F.when(expand, children).otherwise(own)
     return parsed.select(*keep, F.explode(units).alias("u")).select(
         *keep, F.col("u.instance_id").alias("instance_id"), F.col("u.unit").alias("unit"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from fieldfacts.functions import json_values as jv
 from fieldfacts.functions.geo import parse_gps, with_geofence
@@ -187,21 +186,22 @@ def matrix_parent_context(spark: SparkSession, base: str) -> DataFrame:
 def question_response_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Per question, how often each (answer, label) was given, with its share.
 
-    One aggregation over the emitted rows; the per-question total is a window
-    over the aggregated rows (a question's distinct answers), so the rows are
-    expanded once.
+    The emitted rows are aggregated once; the per-question totals are a second,
+    map-side combined aggregation over those aggregates, joined back by
+    question. A free-text question can have as many distinct answers as
+    submissions, so no step gathers one question's answers into one task.
     """
     rows = answer_option_rows(spark, base)
     per = rows.groupBy("question_id", "answer", "label").agg(
         F.count(F.lit(1)).alias("responses"),
         F.countDistinct("submission_id").alias("submissions"))
-    total = F.sum("responses").over(Window.partitionBy("question_id"))
+    totals = per.groupBy(F.col("question_id").alias("_tq")).agg(F.sum("responses").alias("_total"))
     q = read_table(spark, base, "questions").select(
         F.col("_id").alias("_qid"), F.col("externalId").alias("question_external_id"))
-    out = per.withColumn("share", F.col("responses") / total) \
+    out = per.join(totals, per["question_id"].eqNullSafe(totals["_tq"]), "inner") \
              .join(q, per["question_id"] == q["_qid"], "left")
     return out.select("question_id", "question_external_id", "answer", "label", "responses",
-                      "submissions", "share")
+                      "submissions", (F.col("responses") / F.col("_total")).alias("share"))
 
 
 # Reference SQL (DuckDB, over the landed tables as views) stating what the jobs
