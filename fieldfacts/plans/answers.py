@@ -18,6 +18,8 @@ from fieldfacts.operators.answers import (EMITTED_TYPES, answer_units, with_emit
 from fieldfacts.operators.catalog import question_section_rows
 from fieldfacts.plans.catalog import QUESTION_SECTIONS_SQL
 from fieldfacts.operators.places import district_of_entity
+from fieldfacts.session import shared_dir
+from fieldfacts.sources.sinks import replace_table
 from fieldfacts.sources.tables import current_completed, read_table
 
 # Fields an answer must carry for the answer facts to use it, in report order.
@@ -86,6 +88,12 @@ def answer_rejects(spark: SparkSession, base: str) -> DataFrame:
             .where(F.size("reasons") > 0))
 
 
+def answer_rejects_published(spark: SparkSession, base: str) -> DataFrame:
+    """Write the rejected answers as their own table next to the published facts; return it."""
+    path = f"{shared_dir(spark)}/published/answer_rejects"
+    return replace_table(answer_rejects(spark, base), path)
+
+
 def geofence_rows(spark: SparkSession, base: str, *keep: str) -> DataFrame:
     """Each completed observation answer with the geofence verdict against its school."""
     subs = current_completed(spark, base, "observation_submissions", "answers", "entityId", *keep)

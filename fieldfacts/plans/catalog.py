@@ -54,7 +54,7 @@ def theme_depth_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per solution and root domain: criteria count, greatest depth, distinct parents."""
     rows = theme_criteria_map(spark, base)
     return rows.groupBy("solution_id", "domain_external_id").agg(
-        F.max_by("domain_name", "depth").alias("domain_name"),
+        F.max_by("domain_name", F.struct("depth", "domain_name")).alias("domain_name"),
         F.count(F.lit(1)).alias("criteria"),
         F.max("depth").cast("int").alias("max_depth"),
         F.countDistinct("parent_external_id").alias("parents"))
@@ -242,7 +242,8 @@ QUALIFY row_number() OVER (PARTITION BY solution_id, criteria_id ORDER BY list_a
 
 THEME_DEPTH_PROFILE_SQL = """
 WITH m AS (""" + THEME_CRITERIA_MAP_SQL + """)
-SELECT solution_id, domain_external_id, arg_max(domain_name, depth) AS domain_name, count(*) AS criteria,
+SELECT solution_id, domain_external_id, arg_max(domain_name, (depth, domain_name)) AS domain_name,
+       count(*) AS criteria,
        CAST(max(depth) AS INTEGER) AS max_depth, count(DISTINCT parent_external_id) AS parents
 FROM m GROUP BY solution_id, domain_external_id
 """

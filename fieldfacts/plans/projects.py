@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fieldfacts.functions.evidence import EVIDENCE_BASE
 from fieldfacts.functions.formats import flag_text, iso_seconds, squeeze_lower
+from fieldfacts.session import shared_dir
 from fieldfacts.sources.sinks import replace_table, write_json_snapshot
 from fieldfacts.sources.tables import current, profiles
 
@@ -171,6 +172,16 @@ def publish_project_facts(spark: SparkSession, base: str, table_dir: str, snapsh
     return published
 
 
+def project_facts_published(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild and publish the project fact table under the shared folder; return the published rows.
+
+    The table at ``<shared>/published/project_facts`` is replaced as a whole and
+    a JSON-lines snapshot written beside it.
+    """
+    root = f"{shared_dir(spark)}/published"
+    return publish_project_facts(spark, base, f"{root}/project_facts", f"{root}/snapshots/project_facts")
+
+
 def project_task_progress(spark: SparkSession, base: str) -> DataFrame:
     """Per current project: live, done and deleted tasks and sub-tasks, progress, evidence."""
     p = current(spark, base, "projects", "userId", "status", "tasks")

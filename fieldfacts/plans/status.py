@@ -111,6 +111,13 @@ def publish_observation_status(spark: SparkSession, base: str, table_dir: str, s
     return published
 
 
+def observation_status_published(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild and publish the status table under the shared folder; return the published rows."""
+    root = f"{shared_dir(spark)}/published"
+    return publish_observation_status(spark, base, f"{root}/observation_status",
+                                      f"{root}/snapshots/observation_status")
+
+
 def time_bounds(df: DataFrame, time_col: str = "updatedAt") -> DataFrame:
     """Earliest and latest time and the ``<min date>_<max date>`` label naming the interval."""
     b = df.agg(F.min(time_col).alias("min_time"), F.max(time_col).alias("max_time"))

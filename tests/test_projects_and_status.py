@@ -49,7 +49,8 @@ def test_full_refresh_leaves_no_stale_rows(spark, tables, tmp_path):
     assert publish_project_facts(spark, base, out, snap).count() == 2
     base = tables(projects=[project("Q")], user_profiles=[profile("U1", school="x")])
     assert [r.project_id for r in publish_project_facts(spark, base, out, snap).collect()] == ["Q"]
-    assert [r.project_id for r in spark.read.json(snap).collect()] == ["Q"]
+    from fieldfacts.sources.sinks import read_current
+    assert [r.project_id for r in read_current(spark, snap, fmt="json").collect()] == ["Q"]
 
 
 def test_overdue_date_formats(spark, tables):
