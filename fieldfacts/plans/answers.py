@@ -212,7 +212,7 @@ def question_response_distribution(spark: SparkSession, base: str) -> DataFrame:
                       "submissions", (F.col("responses") / F.col("_total")).alias("share"))
 
 
-# Reference SQL (DuckDB, over the landed tables as views) stating what the jobs
+# Equivalent SQL (DuckDB, over the landed tables as views) stating what the jobs
 # above return; the tests compare each job with its statement.
 
 ANSWER_OPTION_ROWS_SQL = r"""

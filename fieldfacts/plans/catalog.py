@@ -106,7 +106,7 @@ def role_place_resolution(spark: SparkSession, base: str) -> DataFrame:
                            read_table(spark, base, "entities"))
 
 
-# Reference SQL (DuckDB, over the landed tables as views) stating what the jobs
+# Equivalent SQL (DuckDB, over the landed tables as views) stating what the jobs
 # above return; the tests compare each job with its statement.
 
 USER_PROFILE_COLUMNS_SQL = """

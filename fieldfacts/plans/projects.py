@@ -247,7 +247,7 @@ def task_overdue_report(spark: SparkSession, base: str, as_of: dt.date = AS_OF)
                     F.datediff(F.lit(as_of), F.col("end_date")).cast("int").alias("days_overdue"))
 
 
-# Reference SQL (DuckDB, over the landed tables as views) stating what the jobs
+# Equivalent SQL (DuckDB, over the landed tables as views) stating what the jobs
 # above return; the tests compare each job with its statement.
 
 PROJECT_FACTS_SQL = """

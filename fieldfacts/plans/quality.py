@@ -178,7 +178,7 @@ def submission_status_history(spark: SparkSession, base: str) -> DataFrame:
         (F.lead("updatedAt").over(w).isNull()).alias("is_current"))
 
 
-# Reference SQL (DuckDB, over the landed tables as views) stating what the jobs
+# Equivalent SQL (DuckDB, over the landed tables as views) stating what the jobs
 # above return; the tests compare each job with its statement.
 
 ACTIVE_USERS_SQL = """

@@ -174,7 +174,7 @@ def submission_time_to_complete(spark: SparkSession, base: str) -> DataFrame:
                       "over_30_days")
 
 
-# Reference SQL (DuckDB, over the landed tables as views) stating what the jobs
+# Equivalent SQL (DuckDB, over the landed tables as views) stating what the jobs
 # above return; the tests compare each job with its statement.
 
 SCHOOL_OBSERVATION_HISTORY_SQL = """

@@ -154,7 +154,7 @@ def daily_batch_refresh(spark: SparkSession, base: str) -> DataFrame:
     return run_daily_refresh(spark, base, f"{shared_dir(spark)}/published")
 
 
-# Reference SQL (DuckDB, over the landed tables as views) stating what the jobs
+# Equivalent SQL (DuckDB, over the landed tables as views) stating what the jobs
 # above return; the tests compare each job with its statement.
 
 SUBMISSION_APP_ROUTING_SQL = """
