@@ -1,10 +1,12 @@
 """Exact order statistics without gathering a group into one task.
 
 A median over a group that holds a tenth of all rows cannot be computed by
-sorting the group in one task. Instead, values are counted per (group, bin);
-running counts over the (few) bins of a group locate the bin that holds the
-wanted rank, and only the rows of that bin are sorted. Work per task is bounded
-by the rows of one bin, not of one group.
+sorting the group in one task. Instead values are counted per (group, bin);
+running counts over the bins of a group (a few thousand rows at most) locate
+the bin holding the wanted rank. The search repeats once inside that bin with
+bins a thousand times narrower, and only the distinct values of the final
+narrow bin, with their counts, are ordered. Work per task is bounded by the
+bins and by the distinct values of one narrow bin, never by the group.
 """
 
 from __future__ import annotations
@@ -13,6 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+# How much narrower the second-level bins are than the first.
+REFINE = 1024
+
+
+def _locate(counts: DataFrame, targets: DataFrame, keys: list[str], bin_col: str, rank: str) -> DataFrame:
+    """For each group, the bin holding rank ``rank`` and the rank within that bin."""
+    w = Window.partitionBy(*keys).orderBy(bin_col).rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("_cum", F.sum("_n").over(w))
+    cond = [counts[k].eqNullSafe(targets[f"_t_{k}"]) for k in keys]
+    return (counts.join(targets, cond, "inner")
+            .where((F.col("_cum") - F.col("_n") < F.col(rank)) & (F.col(rank) <= F.col("_cum")))
+            .select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col(bin_col).alias(f"_hit_{bin_col}"),
+                    (F.col(rank) - (F.col("_cum") - F.col("_n"))).alias(rank)))
+
 
 def value_at_rank(rows: DataFrame, targets: DataFrame, keys: list[str], value: str,
                   rank: str, bin_width: float = 1.0) -> DataFrame:
@@ -22,18 +38,27 @@ def value_at_rank(rows: DataFrame, targets: DataFrame, keys: list[str], value: s
     and the wanted ``rank`` per group. Returns ``keys`` and ``value``. Group keys
     compare null-safely, so a NULL key is its own group.
     """
-    binned = rows.select(*keys, value, F.floor(F.col(value) / bin_width).alias("_bin"))
-    counts = binned.groupBy(*keys, "_bin").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
-    counts = counts.withColumn("_cum", F.sum("_n").over(w))
+    fine = bin_width / REFINE
+    binned = rows.select(*keys, value, F.floor(F.col(value) / bin_width).alias("_b1"),
+                         F.floor(F.col(value) / fine).alias("_b2"))
     t = targets.select(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col(rank).alias("_k"))
-    cond = [counts[k].eqNullSafe(t[f"_t_{k}"]) for k in keys]
-    hit = (counts.join(t, cond, "inner")
-           .where((F.col("_cum") - F.col("_n") < F.col("_k")) & (F.col("_k") <= F.col("_cum")))
-           .select(*[F.col(k).alias(f"_h_{k}") for k in keys], F.col("_bin").alias("_h_bin"),
-                   (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_r")))
-    cond = [binned[k].eqNullSafe(hit[f"_h_{k}"]) for k in keys] + [binned["_bin"] == hit["_h_bin"]]
-    inside = binned.join(hit, cond, "inner")
-    wb = Window.partitionBy(*keys, "_bin").orderBy(value)
-    return (inside.withColumn("_pos", F.row_number().over(wb))
-            .where(F.col("_pos") == F.col("_r")).select(*keys, value))
+
+    # Level 1: the coarse bin holding the rank.
+    c1 = binned.groupBy(*keys, "_b1").agg(F.count(F.lit(1)).alias("_n"))
+    hit1 = _locate(c1, t, keys, "_b1", "_k")
+    cond = [binned[k].eqNullSafe(hit1[f"_t_{k}"]) for k in keys] + [binned["_b1"] == hit1["_hit__b1"]]
+    in1 = binned.join(hit1, cond, "inner").select(*keys, value, "_b2", "_k")
+
+    # Level 2: the fine bin within it.
+    c2 = in1.groupBy(*keys, "_b2").agg(F.count(F.lit(1)).alias("_n"))
+    t2 = hit1.select(*[f"_t_{k}" for k in keys], "_k")
+    hit2 = _locate(c2, t2, keys, "_b2", "_k")
+    cond = [in1[k].eqNullSafe(hit2[f"_t_{k}"]) for k in keys] + [in1["_b2"] == hit2["_hit__b2"]]
+    in2 = in1.drop("_k").join(hit2, cond, "inner").select(*keys, value, "_k")
+
+    # Distinct values of the fine bin with their counts; the rank falls on one of them.
+    c3 = in2.groupBy(*keys, value, "_k").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    c3 = c3.withColumn("_cum", F.sum("_n").over(w))
+    return c3.where((F.col("_cum") - F.col("_n") < F.col("_k")) & (F.col("_k") <= F.col("_cum"))) \
+             .select(*keys, value)
