@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfacts.functions import json_values as jv
-from fieldfacts.functions.geo import parse_gps, with_geofence
+from fieldfacts.functions.geo import geofence_verdict, parse_gps
 from fieldfacts.operators.answers import (EMITTED_TYPES, answer_units, with_emitted_rows,
                                           explode_answers, explode_matrix, option_catalog)
 from fieldfacts.operators.catalog import question_section_rows
@@ -100,10 +100,11 @@ def geofence_rows(spark: SparkSession, base: str, *keep: str) -> DataFrame:
     answers = explode_answers(subs, "_id", "entityId", *keep)
     ents = read_table(spark, base, "entities").select(
         F.col("_id").alias("_eid"), parse_gps(F.col("metaInformation.gpsLocation")).alias("school_pt"))
-    rows = answers.join(ents, answers["entityId"] == ents["_eid"], "left").select(
-        F.col("_id").alias("submission_id"), "entityId", *keep, F.col("answer.qid").alias("question_id"),
-        "school_pt", parse_gps(F.col("answer.gpsLocation")).alias("answer_pt"))
-    return with_geofence(rows, "school_pt", "answer_pt").drop("school_pt", "answer_pt")
+    rows = answers.join(ents, answers["entityId"] == ents["_eid"], "left")
+    verdict, metres = geofence_verdict(F.col("school_pt"), parse_gps(F.col("answer.gpsLocation")))
+    return rows.select(F.col("_id").alias("submission_id"), "entityId", *keep,
+                       F.col("answer.qid").alias("question_id"),
+                       verdict.alias("location_validated_with_geotag"), metres.alias("distance_in_meters"))
 
 
 def answer_geofence_check(spark: SparkSession, base: str) -> DataFrame:
