@@ -120,13 +120,15 @@ def rolling_7day_completions(spark: SparkSession, base: str, days: int = 7) -> D
     """
     subs = current_completed(spark, base, "observation_submissions", "solutionId", "entityId") \
         .select(F.col("solutionId").alias("solution_id"), F.to_date("completedDate").alias("day"), "entityId")
-    daily = subs.groupBy("solution_id", "day").agg(F.count(F.lit(1)).alias("completed_day"))
+    # One aggregation feeds both counts: completions per (solution, day, school).
+    triples = subs.groupBy("solution_id", "day", "entityId").agg(F.count(F.lit(1)).alias("_n"))
+    daily = triples.groupBy("solution_id", "day").agg(F.sum("_n").cast("bigint").alias("completed_day"))
     w = (Window.partitionBy("solution_id").orderBy(F.unix_date("day"))
          .rangeBetween(-(days - 1), 0))
-    daily = daily.withColumn("completed_7d", F.sum("completed_day").over(w))
-    seen = subs.where(F.col("entityId").isNotNull()).select("solution_id", "day", "entityId").distinct()
-    spread = seen.select("solution_id", "entityId", F.explode(
-        F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1))).alias("covered"))
+    daily = daily.withColumn("completed_7d", F.sum("completed_day").over(w).cast("bigint"))
+    spread = triples.where(F.col("entityId").isNotNull()).select(
+        "solution_id", "entityId", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), days - 1)))
+        .alias("covered"))
     schools = spread.groupBy(F.col("solution_id").alias("_s"), F.col("covered")).agg(
         F.countDistinct("entityId").alias("schools_7d"))
     out = daily.join(schools, daily["solution_id"].eqNullSafe(schools["_s"])

@@ -83,13 +83,17 @@ def observation_status_rows(subs: DataFrame, solutions: DataFrame, programs: Dat
                  not_applicable_methods(F.col("evidencesStatus")).alias("ecm_marked_na"),
                  "p_role", "p_district", "p_school")
     places = role_telemetry_places(user_idx, roles, entities)
-    survey = s.where(F.col("app_name") == SURVEY_APP)
-    survey = survey.join(places, survey["user_id"] == places["_uid"], "left").select(
-        *STATUS_COLUMNS[:8], "role_title", "district_name", "school_name")
-    integrated = s.where(F.col("app_name") == INTEGRATED_APP).select(
-        *STATUS_COLUMNS[:8], F.col("p_role").alias("role_title"),
-        F.col("p_district").alias("district_name"), F.col("p_school").alias("school_name"))
-    return survey.unionByName(integrated).distinct()
+    # One pass for both branches: survey-app submissions pick up their creator's
+    # role-place rows (or one empty row), integrated-app submissions match none
+    # and take the profile's values; other apps are dropped first.
+    s = s.where(F.col("app_name").isin(SURVEY_APP, INTEGRATED_APP))
+    j = s.join(places, (s["user_id"] == places["_uid"]) & (s["app_name"] == F.lit(SURVEY_APP)), "left")
+    integrated = F.col("app_name") == INTEGRATED_APP
+    return j.select(
+        *STATUS_COLUMNS[:8],
+        F.when(integrated, F.col("p_role")).otherwise(F.col("role_title")).alias("role_title"),
+        F.when(integrated, F.col("p_district")).otherwise(F.col("district_name")).alias("district_name"),
+        F.when(integrated, F.col("p_school")).otherwise(F.col("school_name")).alias("school_name")).distinct()
 
 
 _STATUS_READ = ["status", "createdBy", "appInformation", "solutionId", "programId", "evidencesStatus"]
