@@ -112,3 +112,12 @@ def test_wide_table_projects_to_the_narrow_one(spark, sf001):
     wide = project_fact_table(spark, sf001).select(*narrow.columns).distinct()
     assert sorted(map(tuple, narrow.collect()), key=repr) == sorted(map(tuple, wide.collect()), key=repr)
     assert len(project_fact_table(spark, sf001).columns) == 49
+
+
+def test_command_line_export(spark, tables, tmp_path):
+    from fieldfacts.__main__ import main
+    from fieldfacts.sources.sinks import read_current
+    base = tables(projects=[project("P")], user_profiles=[profile("U1", school="x")])
+    out = str(tmp_path / "export")
+    main(["export", "project_facts", base, out])
+    assert [r.project_id for r in read_current(spark, out).collect()] == ["P"]
