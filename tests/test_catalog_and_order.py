@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import random
 
-from pyspark.sql import functions as F
 
 from fieldfacts.operators.ranking import value_at_rank
 from fieldfacts.plans.catalog import question_sequence_positions, theme_criteria_map
