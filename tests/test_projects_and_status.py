@@ -121,3 +121,20 @@ def test_command_line_export(spark, tables, tmp_path):
     out = str(tmp_path / "export")
     main(["export", "project_facts", base, out])
     assert [r.project_id for r in read_current(spark, out).collect()] == ["P"]
+
+
+def test_daily_refresh_replaces_both_tables(spark, tables, tmp_path):
+    from fieldfacts.plans.status import run_daily_refresh
+    from fieldfacts.sources.sinks import read_current
+    root = str(tmp_path / "published")
+    subs = [observation("S1", {}, app="learnhub"), observation("S2", {}, app="learnhub")]
+    common = dict(solutions=[{"_id": "S1", "type": "observation", "name": "Sol"}],
+                  programs=[{"_id": "P1", "name": "Prog"}], user_profiles=[profile("U1", usersubtype="HM")])
+    base = tables(projects=[project("P"), project("Q")], observation_submissions=subs, **common)
+    first = {r.table_name: r.rows for r in run_daily_refresh(spark, base, root).collect()}
+    assert first == {"project_facts": 2, "observation_status": 2}
+    base = tables(projects=[project("Q")], observation_submissions=subs[:1], **common)
+    second = {r.table_name: r.rows for r in run_daily_refresh(spark, base, root).collect()}
+    assert second == {"project_facts": 1, "observation_status": 1}
+    assert [r.project_id for r in read_current(spark, f"{root}/project_facts").collect()] == ["Q"]
+    assert [r.submission_id for r in read_current(spark, f"{root}/observation_status").collect()] == ["S1"]
