@@ -20,20 +20,12 @@ from fieldfacts.plans.catalog import QUESTION_SECTIONS_SQL
 from fieldfacts.operators.places import district_of_entity
 from fieldfacts.session import shared_dir
 from fieldfacts.sources.sinks import replace_table
-from fieldfacts.sources.tables import current_completed, read_table
+from fieldfacts.sources.tables import current_completed, current_completed_submissions, read_table
 
 # Fields an answer must carry for the answer facts to use it, in report order.
 REQUIRED_ANSWER_FIELDS = ["value", "payload", "remarks", "fileName", "criteriaId", "evidenceMethod"]
 
 
-def _completed_both(spark: SparkSession, base: str, *columns: str) -> DataFrame:
-    obs = current_completed(spark, base, "observation_submissions", *columns) \
-        .withColumn("kind", F.lit("observation"))
-    sur = current_completed(spark, base, "survey_submissions", *columns) \
-        .withColumn("kind", F.lit("survey"))
-    return obs.unionByName(sur)
-
-
 def option_rows(subs: DataFrame, questions: DataFrame, *keep: str) -> DataFrame:
     """Emitted answer rows of the given submissions (see ``emitted_rows``).
 
@@ -52,7 +44,7 @@ def option_rows(subs: DataFrame, questions: DataFrame, *keep: str) -> DataFrame:
 
 def answer_option_rows(spark: SparkSession, base: str) -> DataFrame:
     """One row per chosen option, free value or unanswered marker of completed answers."""
-    subs = _completed_both(spark, base, "answers")
+    subs = current_completed_submissions(spark, base, "answers")
     rows = option_rows(subs, read_table(spark, base, "questions"), "_id", "kind")
     return rows.select(F.col("_id").alias("submission_id"), "kind", "question_id",
                        "instance_id", F.col("row.answer").alias("answer"),
@@ -134,7 +126,7 @@ def answer_points_scores(spark: SparkSession, base: str) -> DataFrame:
     """Submission and answer scores on completed answers of points-scored solutions."""
     cols = ["answers", "solutionId", "pointsBasedMaxScore", "pointsBasedScoreAchieved",
             "pointsBasedPercentageScore"]
-    subs = _completed_both(spark, base, *cols)
+    subs = current_completed_submissions(spark, base, *cols)
     sol = read_table(spark, base, "solutions").select(
         F.col("_id").alias("_sid"), F.col("scoringSystem"))
     subs = subs.join(sol, subs["solutionId"] == sol["_sid"], "left")

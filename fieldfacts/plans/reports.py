@@ -8,20 +8,12 @@ from pyspark.sql.window import Window
 
 from fieldfacts.operators.places import district_of_entity
 from fieldfacts.operators.ranking import value_at_rank
-from fieldfacts.sources.tables import current, current_completed, read_table
+from fieldfacts.sources.tables import current, current_completed, current_completed_submissions, read_table
 
 _DAY_MICROS = 86_400_000_000
 _HOUR_MICROS = 3_600_000_000
 
 
-def _completed_both(spark: SparkSession, base: str, *columns: str) -> DataFrame:
-    obs = current_completed(spark, base, "observation_submissions", *columns) \
-        .withColumn("kind", F.lit("observation"))
-    sur = current_completed(spark, base, "survey_submissions", *columns) \
-        .withColumn("kind", F.lit("survey"))
-    return obs.unionByName(sur)
-
-
 def school_observation_history(spark: SparkSession, base: str) -> DataFrame:
     """Each school's completed observations per solution in order, with the gap in days."""
     subs = current_completed(spark, base, "observation_submissions", "entityId", "solutionId")
@@ -105,7 +97,7 @@ def solution_score_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_completed_submissions(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day, kind and program: completed submissions and distinct creators."""
-    subs = _completed_both(spark, base, "programId", "createdBy")
+    subs = current_completed_submissions(spark, base, "programId", "createdBy")
     return subs.groupBy(F.to_date("completedDate").alias("day"), "kind",
                         F.col("programId").alias("program_id")).agg(
         F.count(F.lit(1)).alias("completed"), F.countDistinct("createdBy").alias("creators"))
@@ -153,7 +145,7 @@ def top_schools_by_observations(spark: SparkSession, base: str, top: int = 10) -
 
 def completion_hours(spark: SparkSession, base: str) -> DataFrame:
     """(kind, solution_id, hours) of current completed submissions with a creation time."""
-    subs = _completed_both(spark, base, "solutionId", "createdAt").where(F.col("createdAt").isNotNull())
+    subs = current_completed_submissions(spark, base, "solutionId", "createdAt").where(F.col("createdAt").isNotNull())
     return subs.select("kind", F.col("solutionId").alias("solution_id"),
                        ((F.unix_micros("completedDate") - F.unix_micros("createdAt")) / _HOUR_MICROS)
                        .alias("hours"))

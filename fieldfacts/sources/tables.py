@@ -57,6 +57,15 @@ def current_completed(spark: SparkSession, base: str, name: str, *columns: str)
         F.col("completedDate").isNotNull())
 
 
+def current_completed_submissions(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Current completed observation and survey submissions together, with ``kind``."""
+    obs = current_completed(spark, base, "observation_submissions", *columns) \
+        .withColumn("kind", F.lit("observation"))
+    sur = current_completed(spark, base, "survey_submissions", *columns) \
+        .withColumn("kind", F.lit("survey"))
+    return obs.unionByName(sur)
+
+
 def profiles(spark: SparkSession, base: str) -> DataFrame:
     """User profiles that exist: an empty profile map means no such user."""
     return read_table(spark, base, "user_profiles").where(F.size("profile") > 0)
