@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from fieldfacts.plans import estimates, reports
+from fieldfacts.plans import estimates, facts, reports
 from fieldfacts.plans.notifications import late_notifications
 from fieldfacts.plans.projects import project_facts
 from fieldfacts.sources.tables import current_completed, read_table
@@ -79,7 +79,8 @@ def physical_plan(df):
 
 
 @pytest.mark.parametrize("job", [project_facts, reports.submission_time_to_complete, late_notifications,
-                                 estimates.approx_distinct_users_by_program])
+                                 estimates.approx_distinct_users_by_program,
+                                 facts.observation_answer_facts, facts.survey_answer_facts])
 def test_plans_have_no_python_or_cartesian_steps(spark, sf001, job):
     plan = physical_plan(job(spark, sf001))
     for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
