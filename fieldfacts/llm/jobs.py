@@ -86,8 +86,8 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labelled ones."""
     docs, held_out = _table(spark, base, "documents"), _fold(3) == 1
-    labelled = docs.where(~held_out).select("doc_id", "text").join(_table(spark, base, "labels").select("doc_id", "toxic"), "doc_id")
-    return score_toxicity(docs, learn_toxicity(labelled), keep=("doc_id", held_out.alias("held_out")))
+    model = learn_toxicity(docs, _table(spark, base, "labels").where(~held_out))
+    return score_toxicity(docs, model, keep=("doc_id", held_out.alias("held_out")))
 
 
 def document_shards(spark: SparkSession, base: str) -> DataFrame:

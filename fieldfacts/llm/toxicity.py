@@ -102,21 +102,26 @@ def fit(labels: np.ndarray, texts: list[np.ndarray], epochs: int = 40, batch: in
     return FactorizationMachine(bias, weights, factors)
 
 
-def learn_toxicity(labelled: DataFrame, label: str = "toxic", train_rows: int = TRAIN_ROWS, **settings) -> FactorizationMachine:
-    """Fit the model on at most ``train_rows`` rows with ``text`` and the 0/1 column ``label``.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", train_rows: int = TRAIN_ROWS,
+                   **settings) -> FactorizationMachine:
+    """Fit the model on at most ``train_rows`` documents.
 
-    More rows are thinned by a hash of the text. Only bucket numbers reach the driver,
-    ``TRAIN_WORDS`` a text at most. Rows with a null label teach nothing.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and the 0/1 column ``label``. More
+    labels are thinned by a hash of the id, before any text is read. Only bucket numbers reach
+    the driver, ``TRAIN_WORDS`` a text at most. Null labels and ids teach nothing.
     """
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [terms_of(text.as_py())[:TRAIN_WORDS].astype(np.int32) for text in batch.column("text")]
-            yield pa.record_batch([batch.column("label"), pa.array(found, pa.list_(pa.int32()))], names=["label", "terms"])
-
-    drawn = (labelled.where(F.col(label).isNotNull())
-             .select(F.col(label).cast("int").alias("label"), "text", F.xxhash64("text").alias("draw"))
-             .orderBy("draw", "label").limit(train_rows).select("label", "text"))
-    taught = drawn.mapInArrow(buckets, "label int, terms array<int>").toArrow()
+            yield pa.record_batch([batch.column("draw"), batch.column("label"), pa.array(found, pa.list_(pa.int32()))],
+                                  names=["draw", "label", "terms"])
+
+    drawn = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
+             .select("doc_id", F.col(label).cast("int").alias("label"), F.xxhash64("doc_id").alias("draw"))
+             .orderBy("draw", "label").limit(train_rows))
+    # The drawn labels are few by definition, so they can go to the texts.
+    taught = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("draw", "label", "text")
+              .mapInArrow(buckets, "draw bigint, label int, terms array<int>").orderBy("draw", "label", "terms").toArrow())
     texts = [np.asarray(terms.values, np.int64) for terms in taught.column("terms")]
     return fit(taught.column("label").to_numpy().astype(np.float32), texts, **settings)
 
