@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 
 from fieldfacts.llm.fm_index import FmIndex
 from fieldfacts.llm.words import Rolling, hashes_of, rows, utf8
+from fieldfacts.session import shared_dir
 
 ANCHOR_WORDS = 8
 # Windows in a piece of text; longer runs around one anchor are cut, which changes no result.
 PIECE_WINDOWS = 64
 # Words that one index holds, unless a single anchor has more.
 SHARD_WORDS = 1_000_000
+# An anchor with more occurrences than this would overload its shard; see ``_pieces``.
+HOT_ANCHOR = 100_000
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -45,7 +48,7 @@ def _smallest(grams: np.ndarray, window: int) -> np.ndarray:
 
 
 def _anchors(window: int):
-    """Anchors of a text, once for each place where one is chosen."""
+    """Distinct anchors of a text, twice if they are chosen in more than one place."""
     width = window - ANCHOR_WORDS + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,14 +63,20 @@ def _anchors(window: int):
                     continue
                 grams = rolling(hashes_of(words))
                 smallest = np.concatenate([padding, _smallest(grams, window), padding])
-                found.append(grams[_sliding(np.maximum, smallest, width) == grams].view(np.int64))
+                anchors, places = np.unique(grams[_sliding(np.maximum, smallest, width) == grams], return_counts=True)
+                found.append(np.concatenate([anchors, anchors[places > 1]]).view(np.int64))
             yield pa.record_batch([batch.column("doc"), pa.array(found, pa.list_(pa.int64()))],
                                   names=["doc", "anchors"])
     return run
 
 
 def _pieces(window: int):
-    """Text around repeated anchors. The text itself goes along for the first two equal pieces of a task only."""
+    """Text around repeated anchors, keyed by the anchor.
+
+    Of equal pieces in a task only the first brings its text, the second an empty one as a sign
+    that there are more, and the rest none. Around a hot anchor each window is a piece, keyed by
+    its own hash, so that text which shares no more than the anchor is spread over all shards.
+    """
     schema = pa.schema([("anchor", pa.int64()), ("piece", pa.int64()), ("doc", pa.binary()), ("start", pa.int32()),
                         ("text", pa.binary())])
 
@@ -75,8 +84,8 @@ def _pieces(window: int):
         rolling = Rolling(ANCHOR_WORDS)
         seen: Counter = Counter()
         out: list[tuple] = []
-        for doc, text, shared in rows(batches, "doc", "text", "shared"):
-            shared = shared.as_py()
+        for doc, text, shared, hot in rows(batches, "doc", "text", "shared", "hot"):
+            shared, hot = shared.as_py(), set(hot.as_py() or ())
             if not shared:
                 continue
             doc, words = doc.as_py(), text.as_py().split()
@@ -85,11 +94,13 @@ def _pieces(window: int):
             lasts = np.r_[firsts[1:], len(anchors)]
             chosen = np.isin(anchors[firsts], shared)
             for anchor, first, last in zip(*(x[chosen].tolist() for x in (anchors[firsts], firsts, lasts))):
-                for start in range(first, last, PIECE_WINDOWS):
-                    piece = b" ".join(words[start:min(start + PIECE_WINDOWS, last) + window - 1])
+                step = 1 if anchor in hot else PIECE_WINDOWS
+                for start in range(first, last, step):
+                    piece = b" ".join(words[start:min(start + step, last) + window - 1])
                     key = xxhash.xxh64_intdigest(piece) - (1 << 63)
                     seen[key] += 1
-                    out.append((anchor, key, doc, start, piece if seen[key] <= 2 else None))
+                    out.append((key if anchor in hot else anchor, key, doc, start,
+                                piece if seen[key] == 1 else b"" if seen[key] == 2 else None))
             if len(seen) > 300_000:
                 seen.clear()
             if len(out) >= 20_000:
@@ -141,11 +152,12 @@ def _search(window: int):
                 yield searched(pieces)
                 pieces, held = {}, 0
             latest = key[0]
+            words = text.as_py().split()
             if key in pieces:
-                pieces[key][1] = True
+                pieces[key] = [pieces[key][0] or words, True]
             else:
-                pieces[key] = [text.as_py().split(), False]
-                held += len(pieces[key][0])
+                pieces[key] = [words, not words]
+                held += window
         if pieces:
             yield searched(pieces)
     return run
@@ -174,7 +186,7 @@ def _cut(window: int):
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 35, hot_anchor: int = HOT_ANCHOR) -> DataFrame:
     """Cut every word covered by a window of ``window`` words that also starts elsewhere.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Returns one row per
@@ -190,12 +202,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     # Rows may share an id, so a row is known by its id and its text.
     texts = docs.select(F.col("doc_id"), utf8("text").alias("text")).withColumn(
         "doc", F.unhex(F.concat(F.lpad(F.hex(F.xxhash64("doc_id")), 16, "0"),
-                                F.lpad(F.hex(F.xxhash64("text", F.lit(1))), 16, "0"))))
+                                F.lpad(F.hex(F.crc32("text")), 8, "0"))))
     anchors = (texts.select("doc", "text").mapInArrow(_anchors(window), "doc binary, anchors array<bigint>")
                .select("doc", F.explode("anchors").alias("anchor")))
-    repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = anchors.join(repeated, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("shared"))
-    pieces = (texts.join(shared, "doc", "left").select("doc", "text", "shared")
+    shared_dir(docs.sparkSession)  # makes sure that checkpoints have a folder
+    # Written out, so that adaptive execution can split the join's large partitions.
+    repeated = (anchors.groupBy("anchor").count().where("count > 1")
+                .select("anchor", F.when(F.col("count") > hot_anchor, F.col("anchor")).alias("hot")).checkpoint())
+    shared = (anchors.join(repeated, "anchor").groupBy("doc")
+              .agg(F.collect_set("anchor").alias("shared"), F.collect_set("hot").alias("hot")))
+    # All columns of the texts stay, so that this join and the last one read a single exchange of them.
+    pieces = (texts.join(shared, "doc", "left").select("doc", "doc_id", "text", "shared", "hot")
               .mapInArrow(_pieces(window), "anchor bigint, piece bigint, doc binary, start int, text binary"))
     spans = (pieces.where("text is not null").select("anchor", "piece", "text")
              .repartition("anchor").sortWithinPartitions("anchor")
