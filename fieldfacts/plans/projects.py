@@ -226,10 +226,10 @@ def project_status_by_district(spark: SparkSession, base: str) -> DataFrame:
 
 def parse_task_date(text):
     """A task date text as a date: yyyy-MM-dd, dd/MM/yyyy or an ISO UTC timestamp."""
-    return F.coalesce(
-        F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd"))),
-        F.to_date(F.try_to_timestamp(text, F.lit("dd/MM/yyyy"))),
-        F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))))
+    shapes = {r"^\d{4}-\d{2}-\d{2}$": "yyyy-MM-dd", r"^\d{2}/\d{2}/\d{4}$": "dd/MM/yyyy",
+              r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$": "yyyy-MM-dd'T'HH:mm:ss.SSSX"}
+    return F.coalesce(*(F.when(text.rlike(shape), F.to_date(F.try_to_timestamp(text, F.lit(form))))
+                        for shape, form in shapes.items()))
 
 
 def task_overdue_report(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
