@@ -128,10 +128,13 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     for p in parts[1:]:
         pairs = pairs.unionByName(p)
     j = pairs.join(lookups, (pairs["lookup"] == lookups["_lk"]) & (pairs["value"] == lookups["_key"]), "left")
-    return j.groupBy("source", "reference").agg(
+    counts = j.groupBy("source", "reference").agg(
         F.count(F.lit(1)).alias("documents"),
         F.count(F.when(F.col("value").isNull(), True)).alias("null_refs"),
         F.count(F.when(F.col("value").isNotNull() & F.col("_hit").isNull(), True)).alias("orphans"))
+    # An empty source table still gets its rows, with zeros.
+    checked = spark.createDataFrame([(s, c) for s, c, _ in REFERENCE_CHECKS], "source string, reference string")
+    return checked.join(counts, ["source", "reference"], "left").na.fill(0)
 
 
 def duplicate_submission_rows(spark: SparkSession, base: str) -> DataFrame:
