@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fieldfacts.functions.geo import ellipsoid_distance_m
 from fieldfacts.operators.answers import matrix_instances
 from fieldfacts.operators.catalog import theme_criteria_rows
+from fieldfacts.plans.notifications import decode_submission_id
 from fieldfacts.plans.projects import parse_task_date
 from fieldfacts.plans.quality import REFERENCE_CHECKS, orphan_references
 from fieldfacts.sources.schemas import TABLES
@@ -74,3 +75,13 @@ def test_distances_are_geodesics(spark):
     near = df.withColumn("got", ellipsoid_distance_m(*map(F.col, "abcd"))).where("got >= 0").collect()
     assert len(near) == len(rows)
     assert all(abs(r.got - r.want) < 1e-3 for r in near)
+
+
+@pytest.mark.parametrize("message, named", [
+    (b'{"_id": "a"}', "a"), (b' {"x": [1], "_id": {"$oid": "b"}} ', "b"), (b'{"_id": "a", "x": 1, "x": 2}', "a"),
+    (b'{"_id": "a"} junk', None), (b'{"_id": "a"}, {"_id": "b"}', None), (b'{"_id": "a"', None), (b'{"_id": 5}', None),
+    (b'{"_id": null}', None), (b'{"x": {"_id": "a"}}', None), (b'"_id"', None), (b'[{"_id": "a"}]', None), (b"{'_id': 'a'}", None),
+    (b'{"_id": ["a"]}', None), (b'{"_id": "\xff"}', None), (b"", None), (None, None)])
+def test_messages_name_a_submission_in_one_object(spark, message, named):
+    df = spark.createDataFrame([(message,)], "m binary")
+    assert df.select(decode_submission_id(F.col("m"))).first()[0] == named
