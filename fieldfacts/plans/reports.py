@@ -15,14 +15,26 @@ _HOUR_MICROS = 3_600_000_000
 
 
 def school_observation_history(spark: SparkSession, base: str) -> DataFrame:
-    """Each school's completed observations per solution in order, with the gap in days."""
-    subs = current_completed(spark, base, "observation_submissions", "entityId", "solutionId")
-    w = Window.partitionBy("entityId", "solutionId").orderBy("completedDate", "_id")
-    prev = F.lag("completedDate").over(w)
-    return subs.select(
+    """Each school's completed observations per solution in order, with the gap in days.
+
+    Visits are ordered within a day, and each day starts from the count and the last visit of the
+    days before. So submissions without a school, or of a very busy one, are spread over many tasks.
+    """
+    subs = current_completed(spark, base, "observation_submissions", "entityId", "solutionId") \
+        .withColumn("day", F.to_date("completedDate"))
+    group = ["entityId", "solutionId"]
+    within = Window.partitionBy(*group, "day").orderBy("completedDate", "_id")
+    across = Window.partitionBy(*group).orderBy("day")
+    days = subs.groupBy(*group, "day").agg(F.count("*").alias("n"), F.max("completedDate").alias("last")).select(
+        F.col("entityId").alias("_e"), F.col("solutionId").alias("_s"), F.col("day").alias("_d"),
+        (F.sum("n").over(across) - F.col("n")).alias("earlier"), F.lag("last").over(across).alias("last_before"))
+    visits = subs.withColumns({"place": F.row_number().over(within), "previous": F.lag("completedDate").over(within)}) \
+        .join(days, F.col("entityId").eqNullSafe(F.col("_e")) & F.col("solutionId").eqNullSafe(F.col("_s")) & (F.col("day") == F.col("_d")))
+    prev = F.coalesce("previous", "last_before")
+    return visits.select(
         F.col("entityId").alias("entity_id"), F.col("solutionId").alias("solution_id"),
         F.col("_id").alias("submission_id"), F.col("completedDate").alias("completed_at"),
-        F.row_number().over(w).cast("int").alias("visit"),
+        (F.col("earlier") + F.col("place")).cast("int").alias("visit"),
         F.when(prev.isNotNull(), ((F.unix_micros("completedDate") - F.unix_micros(prev)) / _DAY_MICROS)
                .cast("int")).alias("days_since_previous"))
 
