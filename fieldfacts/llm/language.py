@@ -62,9 +62,9 @@ def _classify(samples: dict[str, bytes], margin: float):
             packers.append(zstandard.ZstdCompressor(dict_data=sample, write_content_size=False, write_dict_id=False))
 
         def judged(text: str | None) -> tuple[str, float, bool]:
-            data = letters_only(text or "")
-            if not names or not data:
+            if not names or not any(map(str.isalpha, text or "")):
                 return UNDECIDED, 0.0, False
+            data = letters_only(text)
             blocks = [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
             sizes = [sum(len(packer.compress(block)) for block in blocks) for packer in packers]
             best = min(range(len(names)), key=sizes.__getitem__)
