@@ -8,6 +8,7 @@ line separator writes valid archives in parallel, and a lost task is simply writ
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -93,8 +94,6 @@ def read_records(spark: SparkSession, path: str, blocks: bool = True) -> DataFra
     For HTTP responses the length and SHA-256 are those of the payload read, for revisits those
     that the record states.
     """
-    import zlib
-
     names = [field.split()[0] for field in _RECORD.split(", ")]
     types = [pa.string()] * 5 + [pa.int64(), pa.string(), pa.binary()]
 
