@@ -1,10 +1,12 @@
 """Command line for spark-submit.
 
     spark-submit -m fieldfacts daily-refresh <tables> <published-root>
+    spark-submit -m fieldfacts wide-refresh <tables> <published-root>
     spark-submit -m fieldfacts export <job> <tables> <output-folder>
     spark-submit -m fieldfacts stream <job> <tables> <notifications> <output> <checkpoint>
 
 ``daily-refresh`` rebuilds and replaces the project and status tables.
+``wide-refresh`` replaces their wide forms, stored by day.
 ``export`` runs one batch job and publishes its result as a new table version.
 ``stream`` starts a notification-driven fact stream and runs until stopped.
 """
@@ -24,6 +26,8 @@ from fieldfacts.streaming.sources import OBSERVATION_TOPIC, SURVEY_TOPIC, file_n
 BATCH_MODULES = [answers, catalog, estimates, evidence, facts, notifications, projects, quality, reports,
                  rubric, status]
 
+REFRESHES = {"daily-refresh": status.run_daily_refresh, "wide-refresh": status.run_wide_refresh}
+
 STREAMS = {
     "observation_answer_stream": (OBSERVATION_TOPIC, streams.observation_answer_builder),
     "survey_answer_stream": (SURVEY_TOPIC, streams.survey_answer_builder),
@@ -44,9 +48,10 @@ def batch_job(name: str):
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="fieldfacts")
     sub = parser.add_subparsers(dest="command", required=True)
-    d = sub.add_parser("daily-refresh")
-    d.add_argument("tables")
-    d.add_argument("published")
+    for name in REFRESHES:
+        d = sub.add_parser(name)
+        d.add_argument("tables")
+        d.add_argument("published")
     e = sub.add_parser("export")
     e.add_argument("job")
     e.add_argument("tables")
@@ -61,8 +66,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = build_session()
-    if args.command == "daily-refresh":
-        status.run_daily_refresh(spark, args.tables, args.published).show(truncate=False)
+    if args.command in REFRESHES:
+        REFRESHES[args.command](spark, args.tables, args.published).show(truncate=False)
     elif args.command == "export":
         replace_table(batch_job(args.job)(spark, args.tables), args.output)
     else:

@@ -36,6 +36,12 @@ def flag_text(flag: Column) -> Column:
     return F.when(F.coalesce(flag, F.lit(False)), F.lit("true")).otherwise(F.lit("false"))
 
 
+def solution_type() -> Column:
+    """Whether an observation submission is reported by rubric, from its two flags."""
+    return F.when(F.col("isRubricDriven") & F.col("criteriaLevelReport"), F.lit("observation_with_rubric")) \
+            .otherwise(F.lit("observation_with_out_rubric"))
+
+
 def squeeze_lower(text: Column) -> Column:
     """Lower-case and drop all white space, for status spellings such as ' Completed '."""
     return F.regexp_replace(F.lower(text), r"\s+", "")
