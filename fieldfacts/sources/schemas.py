@@ -120,6 +120,8 @@ CRITERIA_QUESTIONS = (
 
 PROGRAMS = "_id string, externalId string, name string, description string, isAPrivateProgram boolean"
 
+ACTIVITIES = "_id string, name string"
+
 ROLES = "_id string, code string, title string"
 
 TABLES = {
@@ -130,6 +132,8 @@ TABLES = {
     "user_profiles": USER_PROFILES,
     "user_roles": USER_ROLES,
     "entities": ENTITIES,
+    "observations": ACTIVITIES,
+    "surveys": ACTIVITIES,
     "solutions": SOLUTIONS,
     "questions": QUESTIONS,
     "criteria_questions": CRITERIA_QUESTIONS,

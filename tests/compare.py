@@ -10,7 +10,7 @@ import duckdb
 
 # Tables a statement may read, registered as views over the landed files.
 VIEW_TABLES = ["observation_submissions", "survey_submissions", "projects", "notifications",
-               "user_profiles", "user_roles", "entities", "solutions", "questions",
+               "user_profiles", "user_roles", "entities", "observations", "surveys", "solutions", "questions",
                "criteria_questions", "programs", "roles"]
 
 
