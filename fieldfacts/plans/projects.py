@@ -30,52 +30,6 @@ PROJECT_FACT_COLUMNS = [
 ]
 
 
-def project_fact_rows(projects: DataFrame, user_profiles: DataFrame,
-                      evidence_base: str = EVIDENCE_BASE) -> DataFrame:
-    """Distinct project × category × task × attachment × sub-task rows with the creator's place.
-
-    ``projects`` are current versions; ``user_profiles`` existing profiles. A null
-    or empty array contributes one null element; projects of unknown creators
-    give no rows; deleted items stay, flagged.
-    """
-    users = user_profiles.select(
-        F.col("user_id"), F.coalesce(F.col("profile").getItem("district"), F.lit("")).alias("district_name"),
-        F.coalesce(F.col("profile").getItem("schoolname"), F.lit("")).alias("school_name"))
-    # Join the creator per project, before the fan-out, so the shuffle moves
-    # projects rather than their expanded rows.
-    p = projects.join(users, projects["userId"] == users["user_id"], "inner")
-    p = (p.withColumn("category", F.explode_outer("categories"))
-          .withColumn("task", F.explode_outer("tasks"))
-          .withColumn("attachment", F.explode_outer("task.attachments"))
-          .withColumn("sub_task", F.explode_outer("task.children")))
-    evidence = F.when(F.col("attachment.sourcePath").isNotNull(),
-                      F.concat(F.lit(evidence_base), F.col("attachment.sourcePath")))
-    rows = p.select(
-        F.col("_id").alias("project_id"),
-        F.coalesce(F.col("solutionInformation.name"), F.col("title")).alias("project_title"),
-        F.when(F.col("projectTemplateId").isNotNull(), F.lit("project imported from library"))
-         .otherwise(F.lit("user created project")).alias("project_created_type"),
-        F.col("status").alias("status_of_project"),
-        F.when(F.col("status") == "completed", iso_seconds(F.col("updatedAt"))).alias("project_completed_date"),
-        F.col("category.name").alias("area_of_improvement"),
-        F.col("task._id").alias("task_id"), F.col("sub_task._id").alias("sub_task_id"),
-        evidence.alias("task_evidence"), evidence.isNotNull().alias("task_evidence_status"),
-        flag_text(F.col("isDeleted")).alias("project_deleted_flag"),
-        flag_text(F.col("task.isDeleted")).alias("task_deleted_flag"),
-        flag_text(F.col("sub_task.isDeleted")).alias("sub_task_deleted_flag"),
-        F.col("userId").alias("createdBy"), "district_name", "school_name")
-    return rows.distinct()
-
-
-_PROJECT_READ = ["projectTemplateId", "title", "status", "userId", "solutionInformation",
-                 "isDeleted", "categories", "tasks"]
-
-
-def project_facts(spark: SparkSession, base: str) -> DataFrame:
-    """The project fact table: one row per project item with the creator's place."""
-    return project_fact_rows(current(spark, base, "projects", *_PROJECT_READ), profiles(spark, base))
-
-
 # Parameter: the parent channel stamped on every row of the wide project table.
 PARENT_CHANNEL = "fieldkit"
 
@@ -94,11 +48,13 @@ PROJECT_TABLE_COLUMNS = [
 ]
 
 
-def project_table_rows(projects: DataFrame, user_profiles: DataFrame, evidence_base: str = EVIDENCE_BASE,
-                       parent_channel: str = PARENT_CHANNEL) -> DataFrame:
-    """The wide project table: every project, task, sub-task and creator column, distinct rows.
+def project_rows(projects: DataFrame, user_profiles: DataFrame, columns: list[str],
+                 evidence_base: str = EVIDENCE_BASE, parent_channel: str = PARENT_CHANNEL) -> DataFrame:
+    """Distinct project × category × task × attachment × sub-task rows, limited to ``columns``.
 
-    Same grain as :func:`project_fact_rows`. Task and sub-task dates stay as the
+    ``projects`` are current versions; ``user_profiles`` existing profiles. A null
+    or empty array contributes one null element; projects of unknown creators
+    give no rows; deleted items stay, flagged. Task and sub-task dates stay as the
     texts the apps sent; designation is the creator's subtype, NULL when empty.
     """
     prof = F.col("profile")
@@ -108,6 +64,8 @@ def project_table_rows(projects: DataFrame, user_profiles: DataFrame, evidence_b
             ("district_name", "district"), ("block_name", "block"), ("cluster_name", "cluster"),
             ("state_name", "state"), ("channel", "rootorgid"), ("organisation_name", "orgname")]],
         F.nullif(prof.getItem("usersubtype"), F.lit("")).alias("designation"))
+    # Join the creator per project, before the fan-out, so the shuffle moves
+    # projects rather than their expanded rows.
     p = projects.join(users, projects["userId"] == users["user_id"], "inner")
     p = (p.withColumn("category", F.explode_outer("categories"))
           .withColumn("task", F.explode_outer("tasks"))
@@ -148,17 +106,22 @@ def project_table_rows(projects: DataFrame, user_profiles: DataFrame, evidence_b
         flag_text(F.col("sub_task.isDeleted")).alias("sub_task_deleted_flag"),
         "school_name", "school_id", "school_externalId", "district_name", "block_name", "cluster_name",
         "state_name", "channel", "designation", "organisation_name")
-    return rows.distinct()
+    return rows.select(*columns).distinct()
+
+
+_PROJECT_READ = ["projectTemplateId", "title", "status", "userId", "solutionInformation", "isDeleted", "categories",
+                 "tasks", "description", "programId", "programExternalId", "programInformation", "metaInformation",
+                 "createdAt", "syncedAt", "hasAcceptedTAndC", "isAPrivateProgram"]
 
 
-_TABLE_READ = _PROJECT_READ + ["description", "programId", "programExternalId", "programInformation",
-                               "metaInformation", "createdAt", "syncedAt", "hasAcceptedTAndC",
-                               "isAPrivateProgram"]
+def project_facts(spark: SparkSession, base: str) -> DataFrame:
+    """The project fact table: one row per project item with the creator's place."""
+    return project_rows(current(spark, base, "projects", *_PROJECT_READ), profiles(spark, base), PROJECT_FACT_COLUMNS)
 
 
 def project_fact_table(spark: SparkSession, base: str) -> DataFrame:
     """The wide project table with every project, task, sub-task and creator column."""
-    return project_table_rows(current(spark, base, "projects", *_TABLE_READ), profiles(spark, base))
+    return project_rows(current(spark, base, "projects", *_PROJECT_READ), profiles(spark, base), PROJECT_TABLE_COLUMNS)
 
 
 def publish_project_facts(spark: SparkSession, base: str, table_dir: str, snapshot_dir: str) -> DataFrame:

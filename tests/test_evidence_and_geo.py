@@ -110,3 +110,16 @@ def test_geofence_boundary(spark, tables):
                    "q3": ("gps location not found for question", None),
                    "q4": ("gps location not found for question", None),
                    "q5": ("gps location not found for school", None)}
+
+
+def test_geofence_rates_count_each_verdict(spark, tables):
+    from fieldfacts.plans.answers import geofence_verification_rate
+    points = {"near": "0,0.001", "far": "0,1", "none": None}
+    schools = [{"_id": "E1", "entityType": "school", "metaInformation": {"gpsLocation": "0,0"},
+                "relatedEntities": [{"_id": "D1", "entityType": "district"}]},
+               {"_id": "E2", "entityType": "school", "metaInformation": {"gpsLocation": ""}, "relatedEntities": None}]
+    answers = {q: answer(q, gps=p) for q, p in points.items()}
+    base = tables(observation_submissions=[observation("X", answers), observation("Y", answers, entity="E2")], entities=schools)
+    got = {r.district_id: tuple(r)[2:] for r in geofence_verification_rate(spark, base).collect()}
+    assert got["D1"] == (3, 1, 1, 0, 1, 0.5)
+    assert got[None][0] == 3 and got[None][1:3] == (0, 0) and got[None][-1] is None
