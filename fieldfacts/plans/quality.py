@@ -106,8 +106,9 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     """Per source table and reference column: current documents, null and dangling references.
 
     Each source is read once: its reference columns are unpivoted into
-    (reference, lookup, value) rows and checked with one left join against all
-    lookup keys tagged by lookup table.
+    (reference, lookup, value) rows and counted per value, so a value that many
+    documents share, such as a bulk account, is shuffled and checked once. One left
+    join against all lookup keys, tagged by lookup table, checks the values.
     """
     lookups = (read_table(spark, base, "solutions").select(F.lit("solutions").alias("_lk"), F.col("_id").alias("_key"))
                .unionByName(read_table(spark, base, "programs").select(F.lit("programs").alias("_lk"),
@@ -127,11 +128,12 @@ def orphan_references(spark: SparkSession, base: str) -> DataFrame:
     pairs = parts[0]
     for p in parts[1:]:
         pairs = pairs.unionByName(p)
+    pairs = pairs.groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("n"))
     j = pairs.join(lookups, (pairs["lookup"] == lookups["_lk"]) & (pairs["value"] == lookups["_key"]), "left")
     counts = j.groupBy("source", "reference").agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.count(F.when(F.col("value").isNull(), True)).alias("null_refs"),
-        F.count(F.when(F.col("value").isNotNull() & F.col("_hit").isNull(), True)).alias("orphans"))
+        F.sum("n").alias("documents"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_refs"),
+        F.sum(F.when(F.col("value").isNotNull() & F.col("_hit").isNull(), F.col("n")).otherwise(0)).alias("orphans"))
     # An empty source table still gets its rows, with zeros.
     checked = spark.createDataFrame([(s, c) for s, c, _ in REFERENCE_CHECKS], "source string, reference string")
     return checked.join(counts, ["source", "reference"], "left").na.fill(0)
