@@ -16,14 +16,14 @@ from __future__ import annotations
 import argparse
 import sys
 
-from fieldfacts.plans import (answers, catalog, estimates, evidence, facts, notifications, projects,
+from fieldfacts.plans import (answers, catalog, estimates, evidence, facts, notifications, progress, projects,
                               quality, reports, rubric, status)
 from fieldfacts.session import build_session
 from fieldfacts.sources.sinks import replace_table
 from fieldfacts.streaming import jobs as streams
 from fieldfacts.streaming.sources import OBSERVATION_TOPIC, SURVEY_TOPIC, file_notifications
 
-BATCH_MODULES = [answers, catalog, estimates, evidence, facts, notifications, projects, quality, reports,
+BATCH_MODULES = [answers, catalog, estimates, evidence, facts, notifications, progress, projects, quality, reports,
                  rubric, status]
 
 REFRESHES = {"daily-refresh": status.run_daily_refresh, "wide-refresh": status.run_wide_refresh}
