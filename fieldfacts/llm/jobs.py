@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldfacts.llm import warc
-from fieldfacts.llm.compression import compression_verdicts
+from fieldfacts.llm.compression import compression_verdicts, learn_limits
 from fieldfacts.llm.decontamination import find_benchmark_items
 from fieldfacts.llm.language import identify_languages, learn_languages
 from fieldfacts.llm.mixing import mix_sources
@@ -39,8 +39,9 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def compression_quality(spark: SparkSession, base: str) -> DataFrame:
-    """Quality verdict of every document from its word counts and compression ratios."""
-    return compression_verdicts(_table(spark, base, "documents"))
+    """Quality verdict of every document from its word counts and compression ratios, with limits learned from good ones."""
+    docs = _table(spark, base, "documents")
+    return compression_verdicts(docs, **learn_limits(docs, _table(spark, base, "labels")))
 
 
 def web_captures(spark: SparkSession, base: str) -> DataFrame:
