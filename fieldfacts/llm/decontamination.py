@@ -1,9 +1,10 @@
 """Benchmark items found in a collection, even with their numbers, names or units changed.
 
 Text and items are rewritten as templates: numbers, names and units become typed
-placeholders. Windows of template words are joined on their hash. An item counts as
-found in a text that has most of its windows and in which each of the item's own values
-is replaced with one and the same other value throughout.
+placeholders. Windows of template words are joined on their hash. Matches at about the same
+distance between their places in text and item are one occurrence of the item. It counts as
+found if an occurrence has most of its windows and replaces each of the item's own values
+with one and the same other value throughout.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from fieldfacts.llm.words import Rolling, rows, utf8
 
 WINDOW_WORDS = 5
 LEAST_SHARE = 0.8
+# Words that edits may add to or take from an occurrence. Matches are grouped for each of these, since wide groups
+# can mix passages that recur, and once for the whole text, for items that other text tears apart.
+DRIFTS = (4, 16)
 # Up to this many distinct item windows, 8 bytes each, go to all tasks to sift texts before the join.
 SIFT_WINDOWS = 2_000_000
 # Units of length, mass, time, volume, money and temperature that may follow a number.
@@ -101,8 +105,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
     """Every document and item that it holds: ``doc_id, text_hash, item_id, share, consistency``.
 
     Takes ``doc_id`` and ``text`` of ``docs``, ``item_id`` and ``text`` of ``benchmark``. ``share`` is the
-    part of the item's distinct windows that the text has, ``consistency`` the part of its values that
-    are replaced alike throughout, 1 without values; both are at least ``least_share``. Items and
+    part of the item's distinct windows that its best occurrence has, ``consistency`` the part of its
+    values that are replaced alike throughout, 1 without values; both are at least ``least_share``. Items and
     texts that are null or shorter than a window are never found. Rows with one id are told apart by
     ``text_hash``; repeated rows count once.
     """
@@ -115,14 +119,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
     # One more than the limit is enough to know that there are too many.
     few = items.select("window").distinct().limit(sift_windows + 1).toArrow().column("window").to_numpy()
     sift = np.sort(few) if 0 < len(few) <= sift_windows else None
-    items = items.withColumnRenamed("text_hash", "item_hash").withColumnRenamed("slots", "item_slots")
+    items = items.withColumnRenamed("text_hash", "item_hash").withColumnRenamed("slots", "item_slots").withColumnRenamed("at", "item_at")
     lengths = items.groupBy("item_id", "item_hash").agg(F.countDistinct("window").alias("windows"))
-    hits = split(docs, "doc_id", sift).join(items.drop("at"), "window")
+    # Ranges of distances overlap by half, so that one of them holds any occurrence whole.
+    ranges = [f"struct({drift} as drift, floor((at - item_at) / {drift}) + {k} as number)" for drift in DRIFTS for k in (0, 1)]
+    occurrence = F.expr(f"array(struct(0 as drift, bigint(at - item_at) as number), {', '.join(ranges)}, struct(-1 as drift, 0L as number))")
+    hits = split(docs, "doc_id", sift).join(items, "window").withColumn("occurrence", F.explode(occurrence))
     pair = ["doc_id", "text_hash", "item_id", "item_hash"]
-    found = (hits.groupBy(*pair).agg(F.countDistinct("window").alias("found"),
+    found = (hits.groupBy(*pair, "occurrence").agg(F.countDistinct("window").alias("found"),
                                      F.collect_set(F.struct("window", "item_slots", "slots")).alias("matches"))
              .join(lengths.withColumnRenamed("item_id", "_item"), F.col("_item").eqNullSafe(F.col("item_id")) & (lengths["item_hash"] == hits["item_hash"]))
-             .select("doc_id", "text_hash", "item_id", (F.col("found") / F.col("windows")).alias("share"), "matches")
+             .select("doc_id", "text_hash", "item_id", hits["item_hash"], (F.col("found") / F.col("windows")).alias("share"), "matches")
              .where(F.col("share") >= least_share))
     # Pairs of values: the item's, and what stands in its place.
     values = F.flatten(F.transform("matches", lambda m: F.arrays_zip(m["item_slots"].alias("own"), m["slots"].alias("other"))))
@@ -131,7 +138,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = WI
     return (found.withColumn("v", values)
             .withColumn("consistency", F.when(F.size("v") == 0, 1.0).otherwise(F.expr(alike) / F.size("v")))
             .where(F.col("consistency") >= least_share)
-            .select("doc_id", "text_hash", "item_id", "share", "consistency").distinct())
+            .groupBy(*pair).agg(F.max(F.struct("share", "consistency")).alias("best"))
+            .select("doc_id", "text_hash", "item_id", "best.share", "best.consistency").distinct())
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **limits) -> DataFrame:
