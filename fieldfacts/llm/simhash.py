@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldfacts.llm.components import connected_components
@@ -157,6 +157,24 @@ def near_links(fingerprints: DataFrame, distance: int) -> DataFrame:
             .mapInArrow(_links(bits, distance), "a bigint, b bigint"))
 
 
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """The columns of ``docs`` but ``text``, with ``fingerprint``, ``root``, which tells groups apart, and ``component_id``."""
+    docs = docs.withColumn("text", utf8("text"))
+    kept = [f for f in docs.schema if f.name != "text"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = np.array([fingerprint(text.as_py(), shingle) for (text,) in rows([batch], "text")], np.uint64)
+            yield pa.record_batch([*(batch.column(f.name) for f in kept), pa.array(prints.view(np.int64))], names=[*(f.name for f in kept), "fingerprint"])
+
+    prints = docs.mapInArrow(run, ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept), "fingerprint bigint"])).checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    roots = connected_components(near_links(distinct.select("fingerprint"), distance)).toDF("fingerprint", "root")
+    grouped = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    heads = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(grouped.join(heads, "root").select("fingerprint", "root", "component_id"), "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """Fingerprint and group of every document: ``doc_id, fingerprint, component_id``.
 
@@ -167,28 +185,20 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     costs one node; rows with a null ``doc_id`` get the smallest other one of their group.
     An empty table gives an empty one.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = np.array([fingerprint(text.as_py(), shingle) for (text,) in rows([batch], "text")], np.uint64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(prints.view(np.int64))], names=["doc_id", "fingerprint"])
-
-    prints = (docs.select("doc_id", utf8("text").alias("text"))
-              .mapInArrow(run, f"doc_id {kind}, fingerprint bigint").checkpoint())
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(near_links(distinct.select("fingerprint"), distance)).toDF("fingerprint", "root")
-    grouped = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    heads = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (prints.join(grouped.join(heads, "root").select("fingerprint", "component_id"), "fingerprint")
+    return (_grouped(docs.select("doc_id", "text"), shingle, distance)
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The documents that head their near-duplicate group, with all their columns.
+    """One document of each near-duplicate group, with all its columns.
 
-    Of rows that share the head's ``doc_id`` all stay; rows with a null one go if their group has another.
+    It is the one with the smallest ``doc_id``; one with a null id stays only if its group has no other.
+    Of rows with one id in a group a fixed one stays, and of equal rows any one.
     """
-    heads = (near_duplicates(docs, shingle, distance).where("doc_id <=> component_id")
-             .select(F.col("doc_id").alias("_head")).distinct())
-    return docs.join(heads, docs["doc_id"].eqNullSafe(heads["_head"]), "left_semi")
+    # Two hashes of the whole row tell all rows apart but equal ones, which can stand for each other.
+    key = ["_row", "_check"]
+    keyed = docs.select("*", F.xxhash64(*docs.columns).alias("_row"), F.xxhash64(F.lit(1), *docs.columns).alias("_check"))
+    heads = (_grouped(keyed.select("doc_id", "text", *key), shingle, distance).groupBy("root")
+             .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *key)).alias("head")).select("head._row", "head._check"))
+    first = F.row_number().over(Window.partitionBy(*key).orderBy("_row"))
+    return keyed.join(heads, key, "left_semi").withColumn("_copy", first).where("_copy = 1").select(docs.columns)

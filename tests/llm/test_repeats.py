@@ -92,3 +92,11 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert prints[5] == prints[6] == 0
     kept = keep_one_per_group(spark.createDataFrame(rows, DOCS)).collect()
     assert {r.doc_id for r in kept} == {r.component_id for r in got}
+
+
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    texts = [text for _, text, _ in made_up_docs()[:4]]
+    rows = [(1, texts[0], "x")] * 50 + [(2, texts[0], "x"), (2, texts[1], "x"), (1, texts[1], "y"), (None, texts[1], "x"),
+                                        (None, texts[2], "x"), (None, texts[2], "y"), (None, texts[3], "x")]
+    kept = [(r.doc_id, r.text) for r in keep_one_per_group(spark.createDataFrame(rows, DOCS)).collect()]
+    assert Counter(kept) == Counter([(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3])])
