@@ -92,8 +92,10 @@ def shuffle_to_shards(rows: DataFrame, shards: int = 24, seed: int = 42, parts_p
     """``rows`` with ``shard``, from 0 to ``shards`` - 1, and ``slot``, from 0 without gaps in each.
 
     Shard sizes differ by one row at most, and any row is as likely in any place as any other.
-    Equal seeds and rows give equal results, so a task that runs again deals as before. ``identity``
-    names the columns whose hash orders the rows, all by default. Columns named ``shard`` or ``slot``
+    Each row draws its number by itself, so equal rows are placed independently; the numbers are
+    written before any row is ranked, so a task that runs again deals as before. ``identity`` can
+    name columns that no two rows share the values of. Then their hash is the number, nothing has to
+    be written, and equal seeds and rows give equal results. Columns named ``shard`` or ``slot``
     are replaced. Nulls are values like others; repeated rows are dealt one by one; shards stay
     empty when there are fewer rows than shards.
     """
@@ -101,7 +103,10 @@ def shuffle_to_shards(rows: DataFrame, shards: int = 24, seed: int = 42, parts_p
     if parts_per_group is None:
         parts_per_group = 1 + int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // GROUPS
     parts = GROUPS * parts_per_group
-    hashed = rows.select(F.struct(*kept).alias("row"), F.xxhash64(F.lit(seed), *(identity or kept)).alias("draw"))
+    number = identity or (F.monotonically_increasing_id(),)
+    hashed = rows.select(F.struct(*kept).alias("row"), F.xxhash64(F.lit(seed), *number).alias("draw"))
+    if not identity:
+        hashed = hashed.checkpoint()
     dealt = hashed.withColumn("part", F.pmod(F.xxhash64("draw", F.lit(1)), F.lit(parts)).cast("int"))
 
     counts = dealt.groupBy("part").agg(F.count("*").alias("n"))

@@ -80,3 +80,11 @@ def test_hypergeometric_counts_follow_their_law(spark):
     seen = {r.x: r["count"] for r in spark.range(n).select(hypergeometric(*args, F.col("id")).alias("x")).groupBy("x").count().collect()}
     expected = {x: n * comb(marked, x) * comb(total - marked, drawn - x) / comb(total, drawn) for x in range(drawn + 1)}
     assert sum((seen.get(x, 0) - e) ** 2 / e for x, e in expected.items() if e > 5) < 30
+
+
+def test_equal_rows_are_placed_independently(spark):
+    rows = spark.createDataFrame([(k // 200, None) for k in range(4_000)], "doc_id bigint, text string")
+    shards = defaultdict(Counter)
+    for r in shuffle_to_shards(rows, 10).collect():
+        shards[r.doc_id][r.shard] += 1
+    assert all(len(c) == 10 and max(c.values()) < 50 for c in shards.values())
