@@ -2,79 +2,100 @@
 
 Each source delivers blocks of documents. Block k of a source with weight w is released at
 k/w and due at (k+1)/w, counted in blocks of the mixture; of the released blocks the one
-that is due first comes next. So after any number of blocks each source is less than one
-block away from its target. With weights in whole shares the schedule repeats, so one
-round of it is worked out and every document computes its place from that.
+that is due first comes next. This is done twice: first for whole rounds, which says how many
+blocks each source has in a round, then inside each round by itself. So after any number of
+rounds each source is less than one block away from its target, and in between less than two,
+however long the mixture gets.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldfacts.llm.numbering import numbered
 
-# Shares that the weights are rounded to; sources below one share are mixed as one.
-SHARES = 1_000
+# Blocks in a round.
+ROUND_BLOCKS = 1_000
+# Blocks of a source whose places are looked up together.
+LOOKUP_BLOCKS = 1_024
 BLOCK_ROWS = 8
 # Power of a source's size that gives its weight: 1 keeps the sizes, less lifts small sources.
 SMOOTHING = 0.9
 
 
-def pfair_round(streams: DataFrame) -> DataFrame:
-    """One round of the schedule: ``slot, stream`` for ``streams`` with the columns ``stream`` and ``shares``.
+def _let(value: str, name: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, computed once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
 
-    The round has as many slots as there are shares, and each stream gets its own number of them.
+
+def pfair_schedule(streams: DataFrame, round_blocks: int = ROUND_BLOCKS) -> DataFrame:
+    """Places of blocks in the mixture: ``stream, block, slot``.
+
+    ``streams`` has ``stream``, ``weight`` above 0 and ``blocks``; the schedule goes on until every stream
+    has had that many. One row holds all streams while blocks are dealt to rounds; rounds are then
+    worked out in parallel.
     """
-    state = "named_struct('done', array_repeat(0L, size(s)), 'picked', cast(array() as array<int>))"
-    due = ("array_min(transform(s, (x, i) -> if(st.done[i] * total div x.shares <= t, "
-           "named_struct('due', ((st.done[i] + 1) * total + x.shares - 1) div x.shares, 'at', i), null))).at")
-    step = (f"element_at(transform(array({due}), p -> named_struct("
-            "'done', transform(st.done, (d, i) -> if(i = p, d + 1L, d)), 'picked', array_append(st.picked, p))), 1)")
-    return (streams.agg(F.sort_array(F.collect_list(F.struct("stream", "shares"))).alias("s"), F.sum("shares").alias("total"))
-            .where("total > 0")
-            .select("s", F.expr(f"aggregate(sequence(0L, total - 1), {state}, (st, t) -> {step}, st -> st.picked)").alias("picked"))
-            .select("s", F.posexplode("picked").alias("slot", "at"))
-            .select(F.col("slot").cast("bigint"), F.expr("s[at].stream").alias("stream")))
+    # Blocks due by the end of round r come first, then those that are due soonest afterwards.
+    due = "transform(s, (x, i) -> greatest(st.done[i], bigint(floor(x.quota * r))))"
+    waiting = "transform(m, (d, i) -> named_struct('early', d >= s[i].quota * r, 'due', (d + 1) / s[i].quota, 'at', i))"
+    last = f"get(array_sort(w), int({round_blocks} * r - aggregate(m, 0L, (a, d) -> a + d)) - 1)"
+    done = "transform(m, (d, i) -> if(w[i] <= c, d + 1L, d))"
+    line = "named_struct('done', e, 'lines', array_append(st.lines, named_struct('before', st.done, 'after', e)))"
+    deal = _let(due, "m", _let(waiting, "w", _let(last, "c", _let(done, "e", line))))
+    nothing = ("named_struct('done', array_repeat(0L, size(s)), 'lines', "
+               "cast(array() as array<struct<before: array<bigint>, after: array<bigint>>>))")
+    rounds = (streams.agg(F.sort_array(F.collect_list(F.struct("stream", "weight", "blocks"))).alias("s"), F.sum("weight").alias("total"))
+              .where("total > 0")
+              .withColumn("s", F.expr(f"transform(s, x -> named_struct('stream', x.stream, 'quota', x.weight / total * {round_blocks}, 'blocks', x.blocks))"))
+              .withColumn("rounds", F.expr("array_max(transform(s, x -> bigint(ceil(x.blocks / x.quota)))) + 1"))
+              .withColumn("lines", F.expr(f"aggregate(sequence(1L, rounds), {nothing}, (st, r) -> {deal}, st -> st.lines)"))
+              .select("s", F.posexplode("lines").alias("round", "line")).repartition("round")
+              .select("round", F.expr("filter(transform(s, (x, i) -> named_struct('stream', x.stream, 'before', line.before[i], "
+                                      "'shares', line.after[i] - line.before[i])), x -> x.shares > 0)").alias("s")))
+    state = "named_struct('done', array_repeat(0L, size(s)), 'picked', cast(array() as array<struct<at: int, block: bigint>>))"
+    first = (f"array_min(transform(s, (x, i) -> if(st.done[i] * {round_blocks} div x.shares <= t, "
+             f"named_struct('due', ((st.done[i] + 1) * {round_blocks} + x.shares - 1) div x.shares, 'at', i), null))).at")
+    step = _let(first, "p", "named_struct('done', transform(st.done, (d, i) -> if(i = p, d + 1L, d)), "
+                            "'picked', array_append(st.picked, named_struct('at', p, 'block', s[p].before + st.done[p])))")
+    return (rounds.withColumn("picked", F.expr(f"aggregate(sequence(0L, {round_blocks - 1}L), {state}, (st, t) -> {step}, st -> st.picked)"))
+            .select("round", "s", F.posexplode("picked").alias("slot", "pick"))
+            .select(F.expr("s[pick.at].stream").alias("stream"), "pick.block", F.expr(f"bigint(round) * {round_blocks} + slot").alias("slot")))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smoothing: float = SMOOTHING,
-                block_rows: int = BLOCK_ROWS, shares: int = SHARES, seed: int = 42) -> DataFrame:
+                block_rows: int = BLOCK_ROWS, round_blocks: int = ROUND_BLOCKS, seed: int = 42) -> DataFrame:
     """``docs`` in mixture order: their columns with ``mix_position`` from 0, ``mix_stream`` and ``mix_epoch``.
 
-    Takes ``source``; a null source is one of its own. ``weights`` gives sources relative weights;
+    Takes ``source``; a null source is one of its own. ``weights`` gives sources relative weights above 0;
     the others, or all without it, get their number of rows to the power ``smoothing``. The mixture
     ends when every source has been used up once. Until then sources that ran out begin
     again, in the same random order and with the next ``mix_epoch``, so every row occurs once or
     more and the weights hold at every point. Repeated rows count as rows of their own. Columns
     with a result's name are replaced; an empty table gives an empty one.
     """
+    if any(not weight > 0 for weight in (weights or {}).values()):
+        raise ValueError("weights must be above 0, since every row occurs in the mixture")
     outputs = ("mix_position", "mix_stream", "mix_epoch")
     kept = [c for c in docs.columns if c not in outputs]
-    named = docs.select(F.struct(*kept).alias("row"), F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null")).alias("source"),
+    named = docs.select(F.struct(*kept).alias("row"), F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("null")).alias("stream"),
                         F.xxhash64(F.lit(seed), *(c for c in kept if c != "text")).alias("draw"))
     given = F.create_map(*(F.lit(x) for k, v in (weights or {}).items() for x in (f"={k}", float(v)))) if weights else None
-    sizes = named.groupBy("source").agg(F.count("*").alias("n"))
+    sizes = named.groupBy("stream").agg(F.count("*").alias("n"), F.expr(f"(count(*) + {block_rows - 1}) div {block_rows}").alias("blocks"))
     natural = F.pow("n", F.lit(smoothing))
-    sizes = sizes.withColumn("weight", F.coalesce(given[F.col("source")], natural) if weights else natural)
-    # One row for all sources: each stream's shares, small sources together in the stream ''.
-    everything = Window.partitionBy(F.lit(0))
-    streams = (sizes.withColumn("wanted", F.col("weight") / F.sum("weight").over(everything) * shares)
-               .withColumn("stream", F.when(F.col("wanted") >= 1, F.col("source")).otherwise("")))
-    blocks = (streams.groupBy("stream").agg(F.greatest(F.lit(1), F.round(F.sum("wanted"))).cast("bigint").alias("shares"),
-                                            F.sum("n").alias("n")))
-    # For each stream the slots it has in a round, in order.
-    plan = (pfair_round(blocks).groupBy("stream").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-            .join(blocks, "stream").withColumn("round", F.sum("shares").over(everything))
-            .withColumn("last", F.expr(f"(n + {block_rows - 1}) div {block_rows} - 1"))
-            .withColumn("length", F.max(F.expr("last div shares * round + slots[int(last % shares)] + 1")).over(everything))
-            .withColumn("blocks", F.expr("length div round * shares + size(filter(slots, x -> x < length % round))"))
-            .select("stream", "n", "shares", "slots", "round", "blocks"))
-    placed = numbered(named.join(streams.select("source", "stream"), "source").drop("source"), "stream", "draw", "rank")
-    return (placed.join(plan, "stream")
-            .withColumn("mix_epoch", F.explode(F.expr(f"sequence(0L, (blocks * {block_rows} - 1 - rank) div n)")))
+    sizes = sizes.withColumn("weight", F.coalesce(given[F.col("stream")], natural) if weights else natural)
+    slots = pfair_schedule(sizes, round_blocks).checkpoint()
+    # The mixture ends with the block that completes the last source.
+    length = slots.join(sizes, "stream").where("block = blocks - 1").agg(F.max("slot").alias("last"))
+    used = slots.join(F.broadcast(length), F.col("slot") <= F.col("last"))
+    counts = used.groupBy("stream").agg(F.count("*").alias("used")).join(sizes.select("stream", "n"), "stream")
+    places = (used.groupBy("stream", F.expr(f"block div {LOOKUP_BLOCKS}").alias("lookup"))
+              .agg(F.sort_array(F.collect_list("slot")).alias("slots")))
+    return (numbered(named, "stream", "draw", "rank").join(counts, "stream")
+            .withColumn("mix_epoch", F.explode(F.expr(f"sequence(0L, (used * {block_rows} - 1 - rank) div n)")))
             .withColumn("at", F.expr("rank + mix_epoch * n"))
             .withColumn("block", F.expr(f"at div {block_rows}"))
-            .withColumn("mix_position", F.expr(f"(block div shares * round + slots[int(block % shares)]) * {block_rows} + at % {block_rows}"))
+            .withColumn("lookup", F.expr(f"block div {LOOKUP_BLOCKS}")).join(places, ["stream", "lookup"])
+            .withColumn("mix_position", F.expr(f"slots[int(block % {LOOKUP_BLOCKS})] * {block_rows} + at % {block_rows}"))
             .select(*(F.col(f"row.`{c}`").alias(c) for c in kept), "mix_position",
                     F.expr("substring(stream, 2)").alias("mix_stream"), "mix_epoch"))

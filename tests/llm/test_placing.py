@@ -6,7 +6,7 @@ from math import comb
 from pyspark.sql import functions as F
 
 from fieldfacts.llm import warc
-from fieldfacts.llm.mixing import mix_sources
+from fieldfacts.llm.mixing import mix_sources, pfair_schedule
 from fieldfacts.llm.sharding import hypergeometric, shuffle_to_shards
 from fieldfacts.llm.urls import judge_urls
 
@@ -88,3 +88,16 @@ def test_equal_rows_are_placed_independently(spark):
     for r in shuffle_to_shards(rows, 10).collect():
         shards[r.doc_id][r.shard] += 1
     assert all(len(c) == 10 and max(c.values()) < 50 for c in shards.values())
+
+
+def test_sources_stay_near_their_targets_in_long_mixtures(spark):
+    weights = {"hot": 1 / 3, "tiny": 0.0004, **{f"s{k}": (2 / 3 - 0.0004) / 19 for k in range(19)}}
+    streams = spark.createDataFrame([(s, w, int(w * 60_000)) for s, w in weights.items()], "stream string, weight double, blocks bigint")
+    got = pfair_schedule(streams).orderBy("slot").collect()
+    assert [r.slot for r in got] == list(range(len(got))) and len(got) >= 60_000
+    so_far = Counter()
+    for at, row in enumerate(got, 1):
+        assert row.block == so_far[row.stream]
+        so_far[row.stream] += 1
+        assert abs(so_far[row.stream] - at * weights[row.stream]) < 2
+        assert at % 1_000 or all(abs(so_far[s] - at * w) < 1.001 for s, w in weights.items())
