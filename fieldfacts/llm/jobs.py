@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from fieldfacts.llm import warc
 from fieldfacts.llm.compression import compression_verdicts, learn_limits
 from fieldfacts.llm.decontamination import find_benchmark_items
+from fieldfacts.llm.filter_audit import audit_filters, text_failures
 from fieldfacts.llm.language import identify_languages, learn_languages
 from fieldfacts.llm.mixing import mix_sources
+from fieldfacts.llm.rule_ensemble import learn_quality, score_quality
 from fieldfacts.llm.sharding import shuffle_to_shards
 from fieldfacts.llm.simhash import near_duplicates
 from fieldfacts.llm.substrings import remove_repeated_passages
@@ -98,3 +100,15 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     return shuffle_to_shards(sized, shards=24).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_effects(spark: SparkSession, base: str) -> DataFrame:
+    """What each of five text filters removes from every source, in every order of the filters."""
+    return audit_filters(text_failures(_table(spark, base, "documents"), _table(spark, base, "labels")))
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    docs, held_out = _table(spark, base, "documents"), _fold(5) == 0
+    model = learn_quality(docs, _table(spark, base, "labels").where(~held_out))
+    return score_quality(docs, model, keep=("doc_id", held_out.alias("held_out")))
