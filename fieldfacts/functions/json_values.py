@@ -14,6 +14,20 @@ from pyspark.sql import functions as F
 _INTEGER = r"^\s*-?(0|[1-9][0-9]*)\s*$"
 
 
+# The parser's own extensions to JSON, all off.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def whole_json(text: Column, kind: str) -> Column:
+    """``text`` parsed as ``kind``, or NULL unless it is one JSON value with nothing after it.
+
+    The parser stops after the first value of a text. Inside brackets the rest is either
+    malformed or a further element.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", STRICT)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+
+
 def parsed(text: Column) -> Column:
     """JSON text as a variant; NULL when the text is not JSON."""
     return F.try_parse_json(text)

@@ -29,17 +29,7 @@ def explode_answers(subs: DataFrame, *keep: str) -> DataFrame:
 
 def matrix_instances(value_text: Column) -> Column:
     """A matrix value parsed into its instances (child question id -> child answer)."""
-    return whole_json(value_text, MATRIX_VALUE)
-
-
-def whole_json(text: Column, kind: str) -> Column:
-    """``text`` parsed as ``kind``, or NULL if anything follows the JSON value.
-
-    The parser stops after the first value of a text. Inside brackets the rest is either
-    malformed or a further element.
-    """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>")
-    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+    return jv.whole_json(value_text, MATRIX_VALUE)
 
 
 def matrix_children(value_text: Column, instances: Column | None = None, texts: Column | None = None) -> Column:
@@ -52,7 +42,7 @@ def matrix_children(value_text: Column, instances: Column | None = None, texts:
     already hold the parsed ``instances`` and ``texts`` pass them in.
     """
     inst = matrix_instances(value_text) if instances is None else instances
-    text = whole_json(value_text, MATRIX_VALUE_TEXT) if texts is None else texts
+    text = jv.whole_json(value_text, MATRIX_VALUE_TEXT) if texts is None else texts
     per_instance = F.transform(inst, lambda m, i: F.transform(
         F.map_entries(m), lambda e, j: F.struct(
             (i + 1).cast("int").alias("instance_id"), e.getField("key").alias("child_key"),
@@ -105,7 +95,7 @@ def answer_units(answers: DataFrame, *keep: str) -> DataFrame:
     # Parse each matrix value once; the children are built from the parsed columns.
     parsed = answers.withColumns({
         "_inst": F.when(is_matrix, matrix_instances(answer.getField("value"))),
-        "_text": F.when(is_matrix, F.from_json(answer.getField("value"), MATRIX_VALUE_TEXT)),
+        "_text": F.when(is_matrix, jv.whole_json(answer.getField("value"), MATRIX_VALUE_TEXT)),
     })
     expand = F.coalesce(F.size("_inst") > 0, F.lit(False))
     own = F.array(F.struct(F.lit(None).cast("int").alias("instance_id"),

@@ -20,14 +20,25 @@ def test_theme_trees_of_any_depth(spark):
     nested = {"name": "leaf", "externalId": "leaf", "criteria": [{"criteriaId": "deep"}]}
     for level in range(128, 0, -1):
         nested = {"name": f"n{level}", "externalId": f"n{level}", "children": [nested]}
-    root = {"type": "theme", "externalId": "root", "name": "root", "children": json.dumps([nested]), "criteria": None}
-    names = spark.createDataFrame([], TABLES["solutions"]).columns
-    row = dict.fromkeys(names) | {"_id": "s", "type": "observation", "themes": [root]}
-    solutions = spark.createDataFrame([tuple(row[n] for n in names)], TABLES["solutions"])
+    solutions = theme_solutions(spark, s=json.dumps([nested]))
     got = theme_criteria_rows(spark, solutions).collect()
     assert [(r.criteria_id, r.depth, r.domain_name) for r in got] == [("deep", 130, "root")]
 
 
+def theme_solutions(spark, **children):
+    names = spark.createDataFrame([], TABLES["solutions"]).columns
+    rows = [dict.fromkeys(names) | {"_id": key, "type": "observation", "themes": [
+        {"type": "theme", "externalId": "root", "name": "root", "children": text, "criteria": None}]} for key, text in children.items()]
+    return spark.createDataFrame([tuple(row[n] for n in names) for row in rows], TABLES["solutions"])
+
+
+def test_malformed_theme_children_count_as_none(spark):
+    good = '[{"name": "n", "externalId": "n", "criteria": [{"criteriaId": "c"}]}]'
+    solutions = theme_solutions(spark, good=good, junk=good + " junk", twice=f"{good}, {good}", quotes=good.replace('"', "'"),
+                                number=good.replace('"n"', "NaN"), cut=good[:-1], empty="[]", blank="")
+    assert [(r.solution_id, r.criteria_id) for r in theme_criteria_rows(spark, solutions).collect()] == [("good", "c")]
+
+
 def test_only_finished_attempts_are_read(spark, tmp_path):
     out = str(tmp_path / "out")
     # A first attempt that was cut off: some of its rows are there, but it was never finished.
@@ -53,9 +64,10 @@ def test_task_dates_have_exact_shapes(spark, text, day):
 
 def test_text_after_a_matrix_value_voids_it(spark):
     value = '[{"q": {"qid": "q", "value": "R1"}}]'
-    rows = [(value,), (value + " x",), (value + ", " + value,), ("[]",), ("{}",), (None,)]
+    rows = [(value,), (value + " x",), (value + ", " + value,), ("[]",), ("{}",), (None,), (value.replace('"', "'"),),
+            (value.replace('"R1"', "NaN"),), (value[:-1],)]
     got = [r[0] for r in spark.createDataFrame(rows, "v string").select(F.size(F.coalesce(matrix_instances(F.col("v")), F.array()))).collect()]
-    assert got == [1, 0, 0, 0, 0, 0]
+    assert got == [1, 0, 0, 0, 0, 0, 0, 0, 0]
 
 
 def test_distances_are_geodesics(spark):
