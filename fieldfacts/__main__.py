@@ -3,12 +3,12 @@
     spark-submit -m fieldfacts daily-refresh <tables> <published-root>
     spark-submit -m fieldfacts wide-refresh <tables> <published-root>
     spark-submit -m fieldfacts export <job> <tables> <output-folder>
-    spark-submit -m fieldfacts stream <job> <tables> <notifications> <output> <checkpoint>
+    spark-submit -m fieldfacts stream <observation|survey> <tables> <notifications> <published-root>
 
 ``daily-refresh`` rebuilds and replaces the project and status tables.
 ``wide-refresh`` replaces their wide forms, stored by day.
 ``export`` runs one batch job and publishes its result as a new table version.
-``stream`` starts a notification-driven fact stream and runs until stopped.
+``stream`` appends answer and evidence facts per notification and runs until stopped.
 """
 
 from __future__ import annotations
@@ -21,20 +21,13 @@ from fieldfacts.plans import (answers, catalog, estimates, evidence, facts, noti
 from fieldfacts.session import build_session
 from fieldfacts.sources.sinks import replace_table
 from fieldfacts.streaming import jobs as streams
-from fieldfacts.streaming.sources import OBSERVATION_TOPIC, SURVEY_TOPIC, file_notifications
+from fieldfacts.streaming.sources import file_notifications
 
 BATCH_MODULES = [answers, catalog, estimates, evidence, facts, notifications, progress, projects, quality, reports,
                  rubric, status]
 
 REFRESHES = {"daily-refresh": status.run_daily_refresh, "wide-refresh": status.run_wide_refresh}
 
-STREAMS = {
-    "observation_answer_stream": (OBSERVATION_TOPIC, streams.observation_answer_builder),
-    "survey_answer_stream": (SURVEY_TOPIC, streams.survey_answer_builder),
-    "observation_evidence_stream": (OBSERVATION_TOPIC, streams.observation_evidence_builder),
-    "survey_evidence_stream": (SURVEY_TOPIC, streams.survey_evidence_builder),
-}
-
 
 def batch_job(name: str):
     """The batch job function of that name."""
@@ -57,11 +50,10 @@ def main(argv: list[str] | None = None) -> None:
     e.add_argument("tables")
     e.add_argument("output")
     s = sub.add_parser("stream")
-    s.add_argument("job", choices=sorted(STREAMS))
+    s.add_argument("kind", choices=sorted(streams.KINDS))
     s.add_argument("tables")
     s.add_argument("notifications")
-    s.add_argument("output")
-    s.add_argument("checkpoint")
+    s.add_argument("published")
     s.add_argument("--files-per-trigger", type=int, default=streams.FILES_PER_TRIGGER)
     args = parser.parse_args(argv)
 
@@ -71,11 +63,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "export":
         replace_table(batch_job(args.job)(spark, args.tables), args.output)
     else:
-        topic, builder = STREAMS[args.job]
         messages = file_notifications(spark, args.notifications, args.files_per_trigger)
-        query = streams.start_fact_stream(messages, topic, builder(args.tables), args.output, args.checkpoint,
-                                          available_now=False)
-        query.awaitTermination()
+        streams.start_fact_stream(messages, args.kind, args.tables, args.published, available_now=False).awaitTermination()
 
 
 if __name__ == "__main__":

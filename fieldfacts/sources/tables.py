@@ -7,7 +7,7 @@ want the current version of each document, see :func:`current`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -23,36 +23,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
 
 
-# Folders a submission table is spread over when it is laid out for lookups by id.
-ID_BUCKET, ID_BUCKETS = "id_bucket", 1024
+def stream_table(spark: SparkSession, base: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of a landed table's files, whether it is one file or a folder.
 
-
-def id_bucket(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS)).cast("int")
-
-
-def write_for_lookups(df: DataFrame, path: str) -> None:
-    """Append document versions to the table at ``path``, one folder per bucket of ``_id``.
-
-    Jobs read such a table like any other; :func:`named_versions` reads only the
-    folders of the ids it is asked for.
+    A file source needs a folder or a glob; a one-character class turns the table path into a
+    glob that matches exactly that path.
     """
-    rows = df.withColumn(ID_BUCKET, id_bucket(F.col("_id")))
-    rows.hint("rebalance", F.col(ID_BUCKET)).write.mode("append").partitionBy(ID_BUCKET).parquet(path)
-
-
-def named_versions(spark: SparkSession, base: str, name: str, wanted: DataFrame) -> DataFrame:
-    """Versions in a document table that match ``wanted``, distinct rows of ``_id`` and, if given, ``updatedAt``.
-
-    The planner broadcasts ``wanted`` when its measured size allows and shuffles both
-    sides otherwise. In a table laid out by :func:`write_for_lookups` the buckets of
-    the ids, at most :data:`ID_BUCKETS` numbers, limit the folders that are read.
-    """
-    df = read_table(spark, base, name)
-    if ID_BUCKET in df.columns:
-        buckets = wanted.select(id_bucket(F.col("_id")).alias("b")).distinct().collect()
-        df = df.where(F.col(ID_BUCKET).isin([r.b for r in buckets])).drop(ID_BUCKET)
-    return df.join(wanted, wanted.columns, "left_semi")
+    path, ext = table_path(base, name), ".parquet"
+    stem = path[:-len(ext)]
+    reader = spark.readStream.schema(TABLES[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    return reader.parquet(f"{stem[:-1]}[{stem[-1]}]{ext}")
 
 
 def latest_versions(df: DataFrame, key: str = "_id", order: str = "updatedAt") -> DataFrame:
