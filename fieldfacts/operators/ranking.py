@@ -62,3 +62,18 @@ def value_at_rank(rows: DataFrame, targets: DataFrame, keys: list[str], value: s
     c3 = c3.withColumn("_cum", F.sum("_n").over(w))
     return c3.where((F.col("_cum") - F.col("_n") < F.col("_k")) & (F.col("_k") <= F.col("_cum"))) \
              .select(*keys, value)
+
+
+def with_previous(rows: DataFrame, keys: list[str], time: str, *values: str) -> DataFrame:
+    """Add ``before``: ``time`` and ``values`` of the row before, by ``time`` and ``values``, with the same ``keys``.
+
+    Rows are ordered within a day, and each day starts from the last row of the days before. So the
+    rows of a very busy key are spread over many tasks. Rows with a null key have no place here.
+    """
+    held = F.struct(time, *values)
+    rows = rows.withColumn("_day", F.to_date(time))
+    days = rows.groupBy(*keys, "_day").agg(F.max(held).alias("_last"))
+    days = days.select(*keys, "_day", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day")).alias("_earlier"))
+    within = Window.partitionBy(*keys, "_day").orderBy(time, *values)
+    return rows.withColumn("_before", F.lag(held).over(within)).join(days, [*keys, "_day"]) \
+               .withColumn("before", F.coalesce("_before", "_earlier")).drop("_day", "_before", "_earlier")

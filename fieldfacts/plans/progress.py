@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfacts.functions.geo import ellipsoid_distance_m, parse_gps
 from fieldfacts.operators.places import PLACE_TYPES, place_hierarchy
+from fieldfacts.operators.ranking import with_previous
 from fieldfacts.plans.rubric import domain_score_rows
 from fieldfacts.sources.tables import current_completed, read_table
 
@@ -66,8 +68,7 @@ def copied_answer_check(spark: SparkSession, base: str) -> DataFrame:
     """
     subs = current_completed(spark, base, "observation_submissions", "createdBy", "solutionId", "entityId") \
         .where("createdBy is not null and solutionId is not null and entityId is not null")
-    order = Window.partitionBy("createdBy", "solutionId").orderBy("completedDate", "_id")
-    pairs = (subs.withColumn("before", F.lag(F.struct("_id", "entityId")).over(order)).where("before.entityId != entityId")
+    pairs = (with_previous(subs, ["createdBy", "solutionId"], "completedDate", "_id", "entityId").where("before.entityId != entityId")
              .select(F.col("_id").alias("submission_id"), F.col("before._id").alias("previous_submission_id"),
                      F.col("createdBy").alias("created_by"), F.col("solutionId").alias("solution_id")))
     given = current_completed(spark, base, "observation_submissions", "answers").select(
@@ -81,6 +82,25 @@ def copied_answer_check(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("identical_share", F.expr("identical_answers / nullif(shared_questions, 0)")))
 
 
+def observer_travel_check(spark: SparkSession, base: str) -> DataFrame:
+    """How fast observers would have had to travel from the entity that they observed before.
+
+    Neighbours are found on ids and dates alone. Both entities need a location on Earth.
+    """
+    subs = current_completed(spark, base, "observation_submissions", "createdBy", "entityId") \
+        .where("createdBy is not null and entityId is not null")
+    pairs = with_previous(subs, ["createdBy"], "completedDate", "_id", "entityId").where("before.entityId != entityId")
+    places = read_table(spark, base, "entities").select("_id", parse_gps(F.col("metaInformation.gpsLocation")).alias("at")) \
+        .where("at.lat between -90 and 90")
+    here, there = places.toDF("entityId", "here"), places.toDF("_from", "there")
+    hours = (F.unix_micros("completedDate") - F.unix_micros("before.completedDate")) / 3_600_000_000
+    distance = ellipsoid_distance_m(F.col("there.lat"), F.col("there.lon"), F.col("here.lat"), F.col("here.lon")) / 1000
+    found = pairs.withColumn("_from", F.col("before.entityId")).join(here, "entityId").join(there, "_from").select(
+        F.col("_id").alias("submission_id"), F.col("before._id").alias("previous_submission_id"),
+        F.col("createdBy").alias("created_by"), distance.alias("distance_km"), hours.alias("hours_between"))
+    return found.withColumn("speed_kmh", F.expr("distance_km / nullif(hours_between, 0)"))
+
+
 # Equivalent SQL (DuckDB, over the landed tables as views) stating what the jobs return.
 
 _CURRENT = """cur AS (

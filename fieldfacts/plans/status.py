@@ -122,7 +122,7 @@ def _status_rows(spark: SparkSession, base: str, columns: list[str]) -> DataFram
     return observation_status_rows(
         current(spark, base, "observation_submissions", *_STATUS_READ),
         read_table(spark, base, "solutions"), read_table(spark, base, "programs"),
-        profiles(spark, base), user_index(spark, base), read_table(spark, base, "roles"),
+        profiles(spark, base), user_index(spark, base, read_table(spark, base, "observation_submissions")), read_table(spark, base, "roles"),
         read_table(spark, base, "entities"), columns)
 
 

@@ -85,6 +85,13 @@ def profiles(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "user_profiles").where(F.size("profile") > 0)
 
 
-def user_index(spark: SparkSession, base: str) -> DataFrame:
-    """User documents of the exported search index (hits of type ``_doc``)."""
-    return read_table(spark, base, "user_roles").where(F.col("_type") == "_doc")
+def user_index(spark: SparkSession, base: str, documents: DataFrame | None = None) -> DataFrame:
+    """User documents of the exported search index (hits of type ``_doc``).
+
+    With ``documents``, only users who created one of them, so that later steps expand no others.
+    """
+    users = read_table(spark, base, "user_roles").where(F.col("_type") == "_doc")
+    if documents is None:
+        return users
+    creators = documents.select(F.col("createdBy").alias("_creator")).distinct()
+    return users.join(creators, F.col("_source.data.userId") == F.col("_creator"), "left_semi")

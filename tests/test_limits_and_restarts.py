@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from fieldfacts.functions.geo import ellipsoid_distance_m
+from fieldfacts.functions.geo import _searched_distance_m, _series_distance_m, ellipsoid_distance_m
 from fieldfacts.operators.answers import matrix_instances
 from fieldfacts.operators.catalog import theme_criteria_rows
 from fieldfacts.plans.notifications import decode_submission_id
@@ -89,6 +89,24 @@ def test_distances_are_geodesics(spark):
     assert all(abs(r.got - r.want) < 1e-3 for r in near)
 
 
+def test_distances_between_nearly_opposite_points(spark):
+    """Against published distances, the equator, half a meridian, and shifted points that are equally far apart."""
+    half, a = 20003931.4586, 6378137.0
+    rows = [(0.0, 0.0, 0.5, 179.5, 19936288.5790), (0.0, 0.0, 0.5, 179.7, 19944127.4208), (0.0, 0.0, 0.0, 180.0, half),
+            (90.0, 7.0, -90.0, 99.0, half), (-30.0, 10.0, 30.0, -170.0, half), (0.0, -3.0, 0.0, 176.0, a * math.radians(179)),
+            (0.0, 100.0, 0.0, -81.0, a * math.radians(179)), (1e-7, 0.0, 0.0, 179.0, a * math.radians(179))]
+    twins = [(30.0, 0.0, -29.9, 179.8), (-29.9, 179.8, 30.0, 0.0), (-30.0, 50.0, 29.9, -130.2), (29.9, 1.0, -30.0, -178.8)]
+    df = spark.createDataFrame(rows + [(*t, None) for t in twins], "a double, b double, c double, d double, want double")
+    got = df.withColumn("got", ellipsoid_distance_m(*map(F.col, "abcd"))).collect()
+    assert [r for r in got if r.want and abs(r.got - r.want) > 1e-3] == []
+    equal = [r.got for r in got if r.want is None]
+    assert max(equal) - min(equal) < 1e-4 and abs(equal[0] - 19989832.8276) < 1e-3
+    # Where both methods hold they agree.
+    both = spark.createDataFrame([(10.0, 20.0, -40.0, 170.0), (-5.0, 0.0, 5.0, 165.0)], "a double, b double, c double, d double")
+    for r in both.select(_series_distance_m(*map(F.col, "abcd")).alias("x"), _searched_distance_m(*map(F.col, "abcd")).alias("y")).collect():
+        assert abs(r.x - r.y) < 1e-3
+
+
 @pytest.mark.parametrize("message, named", [
     (b'{"_id": "a"}', "a"), (b' {"x": [1], "_id": {"$oid": "b"}} ', "b"), (b'{"_id": "a", "x": 1, "x": 2}', "a"),
     (b'{"_id": "a"} junk', None), (b'{"_id": "a"}, {"_id": "b"}', None), (b'{"_id": "a"', None), (b'{"_id": 5}', None),
