@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldfacts.llm.numbering import numbered
+from fieldfacts.session import shared_dir
 
 # The matrix is drawn for so many groups of parts first, then for the parts of each group.
 GROUPS = 64
@@ -95,7 +96,7 @@ def shuffle_to_shards(rows: DataFrame, shards: int = 24, seed: int = 42, parts_p
     Each row draws its number by itself, so equal rows are placed independently; the numbers are
     written before any row is ranked, so a task that runs again deals as before. ``identity`` can
     name columns that no two rows share the values of. Then their hash is the number, nothing has to
-    be written, and equal seeds and rows give equal results. Columns named ``shard`` or ``slot``
+    be written, and equal seeds, rows and ``parts_per_group`` give equal results. Columns named ``shard`` or ``slot``
     are replaced. Nulls are values like others; repeated rows are dealt one by one; shards stay
     empty when there are fewer rows than shards.
     """
@@ -106,6 +107,7 @@ def shuffle_to_shards(rows: DataFrame, shards: int = 24, seed: int = 42, parts_p
     number = identity or (F.monotonically_increasing_id(),)
     hashed = rows.select(F.struct(*kept).alias("row"), F.xxhash64(F.lit(seed), *number).alias("draw"))
     if not identity:
+        shared_dir(rows.sparkSession)
         hashed = hashed.checkpoint()
     dealt = hashed.withColumn("part", F.pmod(F.xxhash64("draw", F.lit(1)), F.lit(parts)).cast("int"))
 

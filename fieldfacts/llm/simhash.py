@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fieldfacts.llm.components import connected_components
 from fieldfacts.llm.words import rows, utf8
+from fieldfacts.session import shared_dir
 
 _SEED = 42
 # Fingerprints that one subtrie walk holds, unless a single block value has more.
@@ -159,6 +160,7 @@ def near_links(fingerprints: DataFrame, distance: int) -> DataFrame:
 
 def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
     """The columns of ``docs`` but ``text``, with ``fingerprint``, ``root``, which tells groups apart, and ``component_id``."""
+    shared_dir(docs.sparkSession)
     docs = docs.withColumn("text", utf8("text"))
     kept = [f for f in docs.schema if f.name != "text"]
 
@@ -197,8 +199,8 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) ->
     """
     # Two hashes of the whole row tell all rows apart but equal ones, which can stand for each other.
     key = ["_row", "_check"]
-    keyed = docs.select("*", F.xxhash64(*docs.columns).alias("_row"), F.xxhash64(F.lit(1), *docs.columns).alias("_check"))
+    keyed = docs.select(F.struct("*").alias("_doc"), "doc_id", "text", F.xxhash64(*docs.columns).alias("_row"), F.xxhash64(F.lit(1), *docs.columns).alias("_check"))
     heads = (_grouped(keyed.select("doc_id", "text", *key), shingle, distance).groupBy("root")
              .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", *key)).alias("head")).select("head._row", "head._check"))
     first = F.row_number().over(Window.partitionBy(*key).orderBy("_row"))
-    return keyed.join(heads, key, "left_semi").withColumn("_copy", first).where("_copy = 1").select(docs.columns)
+    return keyed.join(heads, key, "left_semi").withColumn("_copy", first).where("_copy = 1").select("_doc.*")

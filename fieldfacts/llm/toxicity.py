@@ -21,8 +21,8 @@ from fieldfacts.llm.words import rows
 
 BUCKETS = 1 << 18
 FACTORS = 8
-# Labelled texts that the model is fitted on at most, drawn by hash, and distinct words kept of each.
-TRAIN_ROWS, TRAIN_WORDS = 12_000, 2_000
+# Labelled texts that the model is fitted on at most, drawn by hash.
+TRAIN_ROWS = 12_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -108,11 +108,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", tra
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and the 0/1 column ``label``. More
     labels are thinned by a hash of the id, before any text is read. Only bucket numbers reach
-    the driver, ``TRAIN_WORDS`` a text at most. Null labels and ids teach nothing.
+    the driver, of all words of a text. Null labels and ids teach nothing.
     """
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [terms_of(text.as_py())[:TRAIN_WORDS].astype(np.int32) for text in batch.column("text")]
+            found = [terms_of(text.as_py()).astype(np.int32) for text in batch.column("text")]
             yield pa.record_batch([batch.column("draw"), batch.column("label"), pa.array(found, pa.list_(pa.int32()))],
                                   names=["draw", "label", "terms"])
 

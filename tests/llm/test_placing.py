@@ -58,7 +58,7 @@ def test_mixture_stays_within_a_block_of_its_targets(spark):
     assert abs(total["a"] / total["b"] - 5 / 3) < 0.1
     for at, row in enumerate(mixed, 1):
         so_far[row.source] += 1
-        assert at % 4 or all(abs(so_far[s] - at * n / len(mixed)) < 8 for s, n in total.items())
+        assert all(abs(so_far[s] - at * n / len(mixed)) < 5 for s, n in total.items())
     assert mix_sources(spark.createDataFrame([], "doc_id bigint, source string")).count() == 0
 
 
@@ -90,14 +90,14 @@ def test_equal_rows_are_placed_independently(spark):
     assert all(len(c) == 10 and max(c.values()) < 50 for c in shards.values())
 
 
-def test_sources_stay_near_their_targets_in_long_mixtures(spark):
+def test_sources_stay_within_a_block_of_their_targets(spark):
     weights = {"hot": 1 / 3, "tiny": 0.0004, **{f"s{k}": (2 / 3 - 0.0004) / 19 for k in range(19)}}
-    streams = spark.createDataFrame([(s, w, int(w * 60_000)) for s, w in weights.items()], "stream string, weight double, blocks bigint")
+    streams = spark.createDataFrame([(s, w, int(w * 60_000)) for s, w in weights.items()], "stream string, weight double, pieces bigint")
     got = pfair_schedule(streams).orderBy("slot").collect()
     assert [r.slot for r in got] == list(range(len(got))) and len(got) >= 60_000
     so_far = Counter()
     for at, row in enumerate(got, 1):
-        assert row.block == so_far[row.stream]
+        assert row.piece == so_far[row.stream]
         so_far[row.stream] += 1
-        assert abs(so_far[row.stream] - at * weights[row.stream]) < 2
-        assert at % 1_000 or all(abs(so_far[s] - at * w) < 1.001 for s, w in weights.items())
+        # A block has four pieces.
+        assert all(abs(so_far[s] - at * w) < 4 for s, w in weights.items())

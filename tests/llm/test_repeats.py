@@ -100,3 +100,9 @@ def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
                                         (None, texts[2], "x"), (None, texts[2], "y"), (None, texts[3], "x")]
     kept = [(r.doc_id, r.text) for r in keep_one_per_group(spark.createDataFrame(rows, DOCS)).collect()]
     assert Counter(kept) == Counter([(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3])])
+
+
+def test_clashing_column_names_are_kept(spark):
+    rows = [(1, "same text here", 5, "a"), (2, "same text here", 6, "b"), (3, "something else altogether", 7, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _row int, _check string")
+    assert sorted(map(tuple, keep_one_per_group(docs).collect())) == [rows[0], rows[2]]
