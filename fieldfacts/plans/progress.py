@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldfacts.functions.geo import ellipsoid_distance_m, parse_gps
 from fieldfacts.operators.places import PLACE_TYPES, place_hierarchy
 from fieldfacts.operators.ranking import with_previous
 from fieldfacts.plans.rubric import domain_score_rows
-from fieldfacts.sources.tables import current_completed, read_table
+from fieldfacts.sources.tables import current, current_completed, read_table
 
 
 def school_domain_progress(spark: SparkSession, base: str) -> DataFrame:
@@ -101,6 +101,42 @@ def observer_travel_check(spark: SparkSession, base: str) -> DataFrame:
     return found.withColumn("speed_kmh", F.expr("distance_km / nullif(hours_between, 0)"))
 
 
+def observation_project_followup(spark: SparkSession, base: str) -> DataFrame:
+    """Per solution, how many completed observations are followed by an improvement project of the observer.
+
+    A project follows the last observation that its user completed before it was created. Both are
+    put in order within a day, and each day starts from the last observation of the days before, so
+    the events of a very busy account are spread over many tasks.
+    """
+    done = current_completed(spark, base, "observation_submissions", "createdBy", "solutionId")
+    observation = F.struct("completedDate", "_id", "solutionId")
+    projects = current(spark, base, "projects", "userId", "createdAt", "status", "isDeleted") \
+        .where("not coalesce(isDeleted, false) and createdAt is not null")
+    project = F.struct("_id", F.col("createdAt").alias("created"), (
+        F.regexp_replace(F.lower("status"), r"\s", "") == "completed").alias("completed"))
+    events = done.select(F.col("createdBy").alias("user"), F.col("completedDate").alias("at"), observation.alias("observation")) \
+        .unionByName(projects.select(F.col("userId").alias("user"), F.col("createdAt").alias("at"), project.alias("project")),
+                     allowMissingColumns=True).where("user is not null").withColumn("day", F.to_date("at"))
+    earlier = Window.partitionBy("user").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("user", "day").agg(F.max("observation").alias("last")).select(
+        "user", "day", F.last("last", ignorenulls=True).over(earlier).alias("before"))
+    # At one instant observations come first, by id, then projects.
+    within = Window.partitionBy("user", "day").orderBy("at", F.col("project").isNotNull(), "observation._id")
+    followed = events.withColumn("today", F.last("observation", ignorenulls=True).over(within)).where("project is not null") \
+        .join(days, ["user", "day"]).withColumn("observation", F.coalesce("today", "before")).where("observation is not null")
+    wait = (F.unix_micros("project.created") - F.unix_micros("observation.completedDate")) / 86_400_000_000
+    # Projects are counted per observation first, so observations need no distinct count.
+    followed = followed.groupBy("observation").agg(F.count("*").alias("n"), F.count_if("project.completed").alias("completed"), F.sum(wait).alias("days"))
+    counts = followed.groupBy(F.col("observation.solutionId").alias("_solution")).agg(
+        F.count("*").alias("followed"), F.sum("n").alias("projects"), F.sum("completed").alias("completed"), F.sum("days").alias("days"))
+    names = read_table(spark, base, "solutions").select(F.col("_id").alias("solution_id"), F.col("name").alias("solution_name"))
+    every = done.groupBy(F.col("solutionId").alias("solution_id")).agg(F.count("*").alias("observations"))
+    return every.join(counts, F.col("solution_id").eqNullSafe(F.col("_solution")), "left").join(names, "solution_id", "left").select(
+        "solution_id", "solution_name", "observations", F.coalesce("followed", F.lit(0)).alias("observations_followed"),
+        F.coalesce("projects", F.lit(0)).alias("projects"), F.coalesce("completed", F.lit(0)).alias("projects_completed"),
+        (F.col("days") / F.col("projects")).alias("mean_days_to_project"))
+
+
 # Equivalent SQL (DuckDB, over the landed tables as views) stating what the jobs return.
 
 _CURRENT = """cur AS (
@@ -164,3 +200,21 @@ SELECT p._id AS submission_id, prev AS previous_submission_id, createdBy AS crea
        coalesce(shared, 0) AS shared_questions, coalesce(same, 0) AS identical_answers, same / shared AS identical_share
 FROM p LEFT JOIN s ON s._id = p._id WHERE prev_entity <> entityId
 """
+
+OBSERVATION_PROJECT_FOLLOWUP_SQL = f"""
+WITH {_CURRENT}, p AS (
+  SELECT *, lower(regexp_replace(status, '\\s', '', 'g')) = 'completed' AS ended
+  FROM (SELECT * FROM projects QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1)
+  WHERE isDeleted IS NOT TRUE
+), f AS (
+  SELECT p._id, p.ended, d._id AS observation, d.solutionId, epoch_us(p.createdAt) - epoch_us(d.completedDate) AS wait
+  FROM p JOIN done d ON d.createdBy = p.userId AND d.completedDate <= p.createdAt
+  QUALIFY row_number() OVER (PARTITION BY p._id ORDER BY d.completedDate DESC, d._id DESC) = 1
+), g AS (
+  SELECT solutionId, count(DISTINCT observation) AS followed, count(*) AS n, count(*) FILTER (ended) AS ended, avg(wait) / 86400000000 AS days
+  FROM f GROUP BY solutionId
+), e AS (SELECT solutionId, count(*) AS observations FROM done GROUP BY solutionId)
+SELECT e.solutionId AS solution_id, s.name AS solution_name, e.observations, coalesce(g.followed, 0) AS observations_followed,
+       coalesce(g.n, 0) AS projects, coalesce(g.ended, 0) AS projects_completed, g.days AS mean_days_to_project
+FROM e LEFT JOIN g ON g.solutionId IS NOT DISTINCT FROM e.solutionId LEFT JOIN solutions s ON s._id = e.solutionId
+"""
