@@ -180,6 +180,31 @@ def submission_time_to_complete(spark: SparkSession, base: str) -> DataFrame:
                       "over_30_days")
 
 
+def submission_backlog_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Submissions that lay open at the end of each month, per program, and for how long.
+
+    Each version counts from its own month up to the one before the next version. Versions with
+    the same span are counted together before the span is spread over its months.
+    """
+    read = ["_id", "updatedAt", "createdAt", "completedDate", "programId"]
+    versions = read_table(spark, base, "observation_submissions").select(F.lit("observation").alias("kind"), *read).unionByName(
+        read_table(spark, base, "survey_submissions").select(F.lit("survey").alias("kind"), *read)).dropDuplicates(["kind", "_id", "updatedAt"])
+    last_month = versions.agg(F.trunc(F.max("updatedAt").cast("date"), "month").alias("m"))
+    following = F.lead("updatedAt").over(Window.partitionBy("kind", "_id").orderBy("updatedAt"))
+    spans = versions.withColumn("following", following).where("completedDate is null").select(
+        "kind", F.col("programId").alias("program_id"), "createdAt", F.trunc("updatedAt", "month").alias("start"),
+        F.coalesce(F.add_months(F.trunc("following", "month"), -1), last_month.scalar()).alias("end")).where("start <= end")
+    # Days from creation to the end of the first month; later months add their own days.
+    days = (F.unix_micros(F.add_months("start", 1).cast("timestamp")) - F.unix_micros("createdAt")) / _DAY_MICROS
+    spans = spans.groupBy("kind", "program_id", "start", "end").agg(
+        F.count("*").alias("n"), F.count("createdAt").alias("dated"), F.sum(days).alias("days"), F.min("createdAt").alias("oldest"))
+    months = spans.select("*", F.explode(F.expr("sequence(start, end, interval 1 month)")).alias("month"))
+    since = F.col("dated") * F.datediff(F.add_months("month", 1), F.add_months("start", 1))
+    return months.groupBy("month", "kind", "program_id").agg(
+        F.sum("n").alias("open_submissions"), (F.sum(F.col("days") + since) / F.expr("nullif(sum(dated), 0)")).alias("mean_days_open"),
+        F.min("oldest").alias("oldest_created_at"))
+
+
 # Equivalent SQL (DuckDB, over the landed tables as views) stating what the jobs
 # above return; the tests compare each job with its statement.
 
@@ -340,3 +365,21 @@ SELECT kind, solution_id, count(*) AS submissions, avg(hours) AS mean_hours, min
        count(*) FILTER (WHERE hours > 720) AS over_30_days
 FROM r GROUP BY kind, solution_id
 """
+
+SUBMISSION_BACKLOG_BY_MONTH_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (kind, _id, updatedAt) * FROM (
+    SELECT 'observation' AS kind, _id, updatedAt, createdAt, completedDate, programId FROM observation_submissions
+    UNION ALL SELECT 'survey', _id, updatedAt, createdAt, completedDate, programId FROM survey_submissions)
+), months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(timezone('UTC', updatedAt))), date_trunc('month', max(timezone('UTC', updatedAt))),
+                                     INTERVAL 1 MONTH)) AS DATE) AS month FROM v
+), ends AS (SELECT month, timezone('UTC', CAST(month + INTERVAL 1 MONTH AS TIMESTAMP)) AS month_end FROM months
+), held AS (
+  SELECT month, month_end, v.* FROM ends JOIN v ON v.updatedAt < month_end
+  QUALIFY row_number() OVER (PARTITION BY month, kind, _id ORDER BY updatedAt DESC) = 1
+)
+SELECT month, kind, programId AS program_id, count(*) AS open_submissions,
+       avg((epoch_us(month_end) - epoch_us(createdAt)) / 86400000000) AS mean_days_open, min(createdAt) AS oldest_created_at
+FROM held WHERE completedDate IS NULL GROUP BY ALL
+"""
