@@ -163,9 +163,11 @@ def _emitted(v, kind, canon, shown, labels, elements, options):
                     F.coalesce(multi.cast(row_t), empty), F.coalesce(unanswered.cast(row_t), empty))
 
 
-def with_emitted_rows(units: DataFrame, options: str = "q_options", out: str = "row") -> DataFrame:
+def with_emitted_rows(units: DataFrame, options: str = "q_options", out: str = "row", outer: bool = False) -> DataFrame:
     """Explode each unit (``unit`` column) into the rows it emits, as ``out``.
 
+    With ``outer``, a unit that emits nothing stays, with a null ``out``.
+
     The value's JSON type, canonical text, shown text and list elements are
     computed once per answer as columns, then matched against the options.
     """
@@ -180,4 +182,4 @@ def with_emitted_rows(units: DataFrame, options: str = "q_options", out: str = "
     })
     rows = _emitted(v, F.col("_kind"), F.col("_canon"), F.col("_shown"),
                     unit.getField("payload").getField("labels"), F.col("_elements"), F.col(options))
-    return prepared.withColumn(out, F.explode(rows)).drop("_kind", "_canon", "_shown", "_elements")
+    return prepared.withColumn(out, (F.explode_outer if outer else F.explode)(rows)).drop("_kind", "_canon", "_shown", "_elements")
