@@ -47,15 +47,16 @@ def compression_quality(spark: SparkSession, base: str) -> DataFrame:
 
 
 def web_captures(spark: SparkSession, base: str) -> DataFrame:
-    """Pages written to web archives and read back, one row per capture."""
+    """Pages written to web archives and read back, one row per capture with its nested records."""
     folder = run_dir(spark, "web_captures")
     warc.write_captures(warc.with_duplicates(_table(spark, base, "pages")), folder)
-    captures = warc.assemble_transactions(warc.read_records(spark, folder, blocks=False))
-    page = r"<urn:capture:page:(-?\d+)>"
+    captures = warc.assemble_transactions(warc.read_records(spark, folder, payloads=False))
+    page = r"<urn:capture:page:(-?\d+):"
     return captures.select(
-        F.regexp_extract("capture_id", page, 1).cast("bigint").alias("page_id"), "response.payload_bytes", "response.payload_digest",
+        F.regexp_extract("capture_id", page, 1).try_cast("bigint").alias("page_id"), "response.payload_bytes", "response.payload_digest",
         F.col("response.type").alias("record_type"),
-        F.regexp_extract("response.refers_to", page, 1).try_cast("bigint").alias("refers_to"), "response.target_uri")
+        F.regexp_extract("response.refers_to", page, 1).try_cast("bigint").alias("refers_to"), "response.target_uri",
+        F.struct("response", "request", "metadata").alias("capture"))
 
 
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:

@@ -7,32 +7,46 @@ line separator writes valid archives in parallel, and a lost task is simply writ
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-import zlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldfacts.llm.words import rows
+
 # Shorter payloads are stored again: a revisit record would save nothing.
 LEAST_REVISIT_BYTES = 100
 # Captures in an archive file; readers hold one file at a time.
 FILE_CAPTURES = 2_000
+# Records, and bytes of their blocks, that a reader passes on at a time.
+BATCH_RECORDS, BATCH_BYTES = 2_000, 16 << 20
 _RECORD = ("type string, id string, concurrent_to string, refers_to string, target_uri string, "
            "payload_bytes bigint, payload_digest string, block binary")
 
 
-def with_duplicates(pages: DataFrame, key: str = "page_id", payload: str = "html",
+def with_duplicates(pages: DataFrame, key: str = "page_id", url: str = "url", payload: str = "html",
                     least_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
-    """``pages`` with ``payload_bytes``, ``payload_digest`` and ``refers_to``, the smallest key with an equal
-    payload of ``least_bytes`` or more, if that is another row's. Null payloads are empty."""
+    """The named columns of ``pages`` with each capture's name and the earlier capture that it repeats.
+
+    ``capture`` names a row by its key, address and payload, so rows that share a key stay apart and rows
+    equal in all three are one capture. ``refers_to`` names the capture with the smallest key and an equal
+    payload of ``least_bytes`` or more, if that is another one; a null key comes after all others. Null
+    payloads are empty.
+    """
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
-    hashed = pages.withColumns({"payload_bytes": F.length(body).cast("bigint"), "payload_digest": F.sha2(body, 256)})
+    hashed = pages.select(key, url, payload).withColumns(
+        {"payload_bytes": F.length(body).cast("bigint"), "payload_digest": F.sha2(body, 256)}).withColumn(
+        "capture", F.concat_ws(":", F.col(key).cast("string"), F.hex(F.xxhash64(url, "payload_digest"))))
     first = (hashed.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
-             .agg(F.min(key).alias("_first"), F.count("*").alias("_n")).where("_n > 1"))
-    return (hashed.join(first.drop("_n"), "payload_digest", "left")
-            .withColumn("refers_to", F.when(F.col("_first") != F.col(key), F.col("_first"))).drop("_first"))
+             .agg(F.min(F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), "capture")).alias("_first"),
+                  F.count("*").alias("_n")).where("_n > 1").select("payload_digest", F.col("_first.capture").alias("_first")))
+    return (hashed.join(first, "payload_digest", "left")
+            .withColumn("refers_to", F.when(F.col("_first") != F.col("capture"), F.col("_first"))).drop("_first"))
 
 
 def _header(**fields: Column | str) -> Column:
@@ -55,8 +69,8 @@ def write_captures(pages: DataFrame, path: str, key: str = "page_id", url: str =
 
     ``pages`` comes from ``with_duplicates``. A revisit keeps the payload's length and digest, not the payload.
     """
-    def record_id(part: str, value: str = key) -> Column:
-        return F.concat(F.lit(f"<urn:capture:{part}:"), F.col(value).cast("string"), F.lit(">"))
+    def record_id(part: str, value: str = "capture") -> Column:
+        return F.concat(F.lit(f"<urn:capture:{part}:"), F.col(value), F.lit(">"))
 
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -69,57 +83,62 @@ def write_captures(pages: DataFrame, path: str, key: str = "page_id", url: str =
                 WARC_Refers_To=F.when(revisit, record_id("page", "refers_to")),
                 WARC_Payload_Digest=F.concat(F.lit("sha256:"), "payload_digest")),
         _record("request", record_id("request"), request, WARC_Target_URI=uri, WARC_Concurrent_To=record_id("page")),
-        _record("metadata", record_id("metadata"), F.concat(F.lit("page: "), F.col(key).cast("string")),
+        _record("metadata", record_id("metadata"), F.concat(F.lit("page: "), F.coalesce(F.col(key).cast("string"), F.lit(""))),
                 WARC_Target_URI=uri, WARC_Concurrent_To=record_id("page")))
     # The writer ends every record with the separator, which is how a record has to end.
     (pages.select(F.explode(records).alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
      .option("maxRecordsPerFile", 3 * file_captures).text(path))
 
 
-def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers, with names in lower case, and block of each record of an unpacked archive."""
-    at = 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8", "replace").split("\r\n")[1:]
-        headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        start = end + 4
-        at = start + int(headers["content-length"])
-        yield headers, data[start:at]
+def parse_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers, with names in lower case, and block of each record of an unpacked archive, one at a time."""
+    while line := archive.readline():
+        if not line.startswith(b"WARC/"):
+            continue
+        headers = {}
+        while line := archive.readline().rstrip(b"\r\n"):
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            headers[name.strip().lower()] = value.strip()
+        yield headers, archive.read(int(headers.get("content-length", 0)))
 
 
-def read_records(spark: SparkSession, path: str, blocks: bool = True) -> DataFrame:
-    """Every record of the archives in ``path``. ``blocks=False`` leaves the contents out.
+def _payload(headers: dict[str, str], block: bytes) -> tuple[int | None, str | None]:
+    """Length and SHA-256 of a capture's payload: as read for responses, as stated for revisits."""
+    head, _, payload = block.partition(b"\r\n\r\n")
+    if headers.get("warc-type") == "response":
+        return len(payload), hashlib.sha256(payload).hexdigest()
+    if headers.get("warc-type") != "revisit":
+        return None, None
+    stated = [line for line in head.split(b"\r\n") if line.lower().startswith(b"content-length:")]
+    digest = headers.get("warc-payload-digest", "").removeprefix("sha256:")
+    return int(stated[0].partition(b":")[2]) if stated else None, digest or None
 
-    For HTTP responses the length and SHA-256 are those of the payload read, for revisits those
-    that the record states.
+
+def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """Every record of the gzipped archives in ``path``. ``payloads=False`` leaves out the blocks of responses.
+
+    Archives may be packed whole or record by record. A task holds one packed archive, and unpacks
+    one record after the other. A damaged archive fails the job.
     """
     names = [field.split()[0] for field in _RECORD.split(", ")]
     types = [pa.string()] * 5 + [pa.int64(), pa.string(), pa.binary()]
 
+    def batch_of(records: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(list(x), t) for x, t in zip(zip(*records), types)], names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch.column("content"):
-                packed, data = content.as_py(), b""
-                while packed:  # archives may be gzipped whole or record by record
-                    unpacker = zlib.decompressobj(wbits=47)
-                    data += unpacker.decompress(packed) + unpacker.flush()
-                    packed = unpacker.unused_data
-                out = []
-                for headers, block in parse_records(data):
-                    head, _, payload = block.partition(b"\r\n\r\n")
-                    length = digest = None
-                    if headers["warc-type"] == "response":
-                        length, digest = len(payload), hashlib.sha256(payload).hexdigest()
-                    elif headers["warc-type"] == "revisit":
-                        stated = [line for line in head.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-                        length = int(stated[0].partition(b":")[2]) if stated else None
-                        digest = headers.get("warc-payload-digest", "").removeprefix("sha256:") or None
-                    out.append((headers["warc-type"], headers["warc-record-id"], headers.get("warc-concurrent-to"),
-                                headers.get("warc-refers-to"), headers.get("warc-target-uri"), length, digest,
-                                block if blocks else None))
-                if out:
-                    yield pa.record_batch([pa.array(list(x), t) for x, t in zip(zip(*out), types)], names=names)
+        for (packed,) in rows(batches, "content"):
+            out, held = [], 0
+            for headers, block in parse_records(gzip.GzipFile(fileobj=io.BytesIO(packed.as_py()))):
+                kept = block if payloads or headers.get("warc-type") != "response" else None
+                out.append((*map(headers.get, ("warc-type", "warc-record-id", "warc-concurrent-to", "warc-refers-to", "warc-target-uri")),
+                            *_payload(headers, block), kept))
+                held += len(kept or b"")
+                if len(out) >= BATCH_RECORDS or held >= BATCH_BYTES:
+                    yield batch_of(out)
+                    out, held = [], 0
+            if out:
+                yield batch_of(out)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
     return files.mapInArrow(run, _RECORD)

@@ -1,5 +1,6 @@
 """Archives, address rules, mixing and sharding."""
 
+import gzip
 from collections import Counter, defaultdict
 from math import comb
 
@@ -17,17 +18,43 @@ def test_archives_give_back_what_was_written(spark, tmp_path):
     pages = warc.with_duplicates(spark.createDataFrame([(k, f"http://a.example/{k}" if k != 4 else None, v) for k, v in html.items()], "page_id bigint, url string, html string"))
     folder = str(tmp_path / "archives")
     warc.write_captures(pages, folder, file_captures=2)
-    got = {r.capture_id: r for r in warc.assemble_transactions(warc.read_records(spark, folder)).collect()}
+    got = {bytes(r.metadata.block): r for r in warc.assemble_transactions(warc.read_records(spark, folder)).collect()}
     assert len(got) == len(html)
     for page_id, text in html.items():
-        row = got[f"<urn:capture:page:{page_id}>"]
+        row = got[f"page: {page_id}".encode()]
         revisit = page_id in (2, 9)
         assert row.response.type == ("revisit" if revisit else "response") and row.request and row.metadata
         assert row.response.payload_bytes == len((text or "").encode())
-        assert row.response.refers_to == ("<urn:capture:page:1>" if revisit else None)
+        assert row.response.refers_to == (got[b"page: 1"].capture_id if revisit else None)
         assert bytes(row.response.block).partition(b"\r\n\r\n")[2] == (b"" if revisit else (text or "").encode())
 
 
+def test_captures_with_repeated_or_missing_keys_stay_apart(spark, tmp_path):
+    body = "y" * 150
+    data = [(1, "http://a.example", body, "x"), (1, "http://b.example", body, "x"), (1, "http://b.example", body, "x"), (1, None, "other", "x"),
+            (None, "http://c.example", body, "x"), (None, None, None, "x")]
+    pages = spark.createDataFrame(data, "page_id bigint, url string, html string, _first string")
+    for rows, folder in ((pages, "some"), (pages.limit(0), "none")):
+        warc.write_captures(warc.with_duplicates(rows), str(tmp_path / folder))
+    got = warc.assemble_transactions(warc.read_records(spark, str(tmp_path / "some"), payloads=False)).collect()
+    assert sorted((bytes(r.metadata.block), r.response.target_uri or "", r.response.payload_bytes) for r in got) == [
+        (b"page: ", "", 0), (b"page: ", "http://c.example", 150), (b"page: 1", "", 5), (b"page: 1", "http://a.example", 150),
+        (b"page: 1", "http://b.example", 150)]
+    revisits = [r for r in got if r.response.type == "revisit"]
+    first, = {r.response.refers_to for r in revisits}
+    assert len(revisits) == 2 and first.startswith("<urn:capture:page:1:") and all(r.request.block for r in got)
+    assert warc.assemble_transactions(warc.read_records(spark, str(tmp_path / "none"))).count() == 0
+
+
+def test_an_archive_packed_record_by_record_is_read_in_one_pass(spark, tmp_path):
+    record = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <{}>\r\nContent-Length: {}\r\n\r\nHTTP/1.1 200 OK\r\n\r\n{}\r\n\r\n"
+    body = "long text " * 300_000
+    members = [record.format(k, 19, "") if k else record.format(k, 19 + len(body), body) for k in range(50_000)]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(gzip.compress(m.encode(), 1) for m in members))
+    got = warc.read_records(spark, str(tmp_path), payloads=False).agg(F.countDistinct("id"), F.sum("payload_bytes"), F.count("block")).first()
+    assert tuple(got) == (50_000, len(body), 0)
+
+
 def test_the_longest_fitting_rule_wins(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/es/ok", "allow"), ("a.example.org", "", "block")]
     urls = ["http://example.org/es/1", "http://www.Example.ORG/es/okay?x", "https://notexample.org/es/", "http://a.example.org", "http://b.a.example.org/x#y",
