@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from fieldfacts.llm.words import rows
 
-# Rows of sample text for each language, and characters taken from the middle of each.
-SAMPLE_ROWS, SAMPLE_CHARS = 128, 1_000
+# Sample texts of each language at most, and the bytes after which no further one is taken.
+SAMPLE_ROWS, SAMPLE_BYTES = 256, 256_000
 # Bytes compressed at a time: longer stretches would become their own dictionary.
 BLOCK_BYTES = 1_024
 # Least lead over the second language, as a share of its compressed size.
@@ -34,20 +34,22 @@ def letters_only(text: str) -> bytes:
 
 
 def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS,
-                    sample_chars: int = SAMPLE_CHARS) -> dict[str, bytes]:
-    """Sample text per value of ``lang``, at most ``sample_rows * sample_chars`` characters each.
+                    sample_bytes: int = SAMPLE_BYTES) -> dict[str, bytes]:
+    """Sample text per value of ``lang``: whole texts, drawn by hash, until they have ``sample_bytes``.
 
     Takes ``text`` and ``lang``. The sample is the same for the same rows, whatever their
-    order. Rows with a null in either column teach nothing.
+    order. Texts that would fill a sample alone are taken only where there are no others. Rows
+    with a null in either column teach nothing.
     """
     taught = labelled.where("lang is not null and length(trim(text)) > 0").select(
-        "lang", F.xxhash64("text").alias("draw"),
-        F.expr(f"substring(text, greatest(1, (length(text) - {sample_chars}) div 2), {sample_chars})").alias("piece"))
-    ranked = taught.selectExpr("lang", "piece", "draw", "row_number() over (partition by lang order by draw, piece) as n")
+        "lang", "text", F.octet_length("text").alias("bytes"), F.xxhash64("text").alias("draw"))
+    order = f"partition by lang order by bytes > {sample_bytes}, draw, text"
+    drawn = taught.selectExpr("*", f"row_number() over ({order}) as n").where(F.col("n") <= sample_rows)
+    filled = drawn.selectExpr("*", f"sum(bytes) over ({order}, n) - bytes as before").where(F.col("before") < sample_bytes)
     found: dict[str, list[bytes]] = {}
-    for row in ranked.where(F.col("n") <= sample_rows).orderBy("lang", "n").collect():
-        found.setdefault(row.lang, []).append(letters_only(row.piece))
-    return {lang: b" ".join(pieces) for lang, pieces in found.items()}
+    for row in filled.orderBy("lang", "n").select("lang", "text").collect():
+        found.setdefault(row.lang, []).append(letters_only(row.text))
+    return {lang: b" ".join(texts) for lang, texts in found.items()}
 
 
 def _classify(samples: dict[str, bytes], margin: float):
