@@ -43,9 +43,13 @@ def learn_languages(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS,
     """
     taught = labelled.where("lang is not null and length(trim(text)) > 0").select(
         "lang", "text", F.octet_length("text").alias("bytes"), F.xxhash64("text").alias("draw"))
-    order = f"partition by lang order by bytes > {sample_bytes}, draw, text"
-    drawn = taught.selectExpr("*", f"row_number() over ({order}) as n").where(F.col("n") <= sample_rows)
-    filled = drawn.selectExpr("*", f"sum(bytes) over ({order}, n) - bytes as before").where(F.col("before") < sample_bytes)
+    # Texts are drawn by their hashes and sizes alone, so only those that are taken travel. Copies count once.
+    order = f"partition by lang order by bytes > {sample_bytes}, draw, bytes"
+    drawn = (taught.select("lang", "draw", "bytes").distinct()
+             .selectExpr("*", f"row_number() over ({order}) as n").where(F.col("n") <= sample_rows))
+    filled = drawn.selectExpr("*", f"sum(bytes) over ({order}) - bytes as before").where(F.col("before") < sample_bytes)
+    key = ["lang", "draw", "bytes"]
+    filled = taught.join(F.broadcast(filled.select(*key, "n")), key).groupBy("lang", "n").agg(F.min("text").alias("text"))
     found: dict[str, list[bytes]] = {}
     for row in filled.orderBy("lang", "n").select("lang", "text").collect():
         found.setdefault(row.lang, []).append(letters_only(row.text))
