@@ -38,8 +38,8 @@ BANDS = (Band(0, 1.2, 2.5), Band(512, 1.2, 2.75), Band(2_048, 1.4, 3.0), Band(16
 CHUNK_BYTES = 4_096
 # Share of a text's chunks that may lie outside the band of their length.
 BAD_CHUNKS = 0.5
-# Good texts that limits are learned from at most, drawn by hash, and those that a length needs to get its own.
-LEARN_TEXTS, LEAST_TEXTS = 20_000, 30
+# Good texts that a length needs to get its own limits.
+LEAST_TEXTS = 30
 # Ratios may lie so far beyond those of the learned texts.
 MARGIN = 0.02
 
@@ -100,36 +100,37 @@ def _judge(bands: tuple[Band, ...], chunk_bytes: int, bad_chunks: float, min_wor
     return run
 
 
-def learn_limits(docs: DataFrame, labels: DataFrame, learn_texts: int = LEARN_TEXTS, least_texts: int = LEAST_TEXTS,
+def learn_limits(docs: DataFrame, labels: DataFrame, least_texts: int = LEAST_TEXTS,
                  min_words: int = 50, max_repeated: float = 0.5) -> dict[str, tuple[Band, ...] | Band]:
     """``bands`` and ``chunk_band`` for the functions below, from the ratios of good texts.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality``, 1 for good texts. Each
     half octave of length gets the range of its good texts, and full chunks get one of their own.
     Where fewer than ``least_texts`` are known, ``BANDS`` hold, widened to these. Good texts that fail the word
-    rules teach nothing. At most ``learn_texts`` are read, and one row per length reaches the driver.
+    rules teach nothing. Every good text counts: ratios are measured where the texts are read and only
+    these are joined to the labels, so no text is shuffled. One row per length reaches the driver.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False)
         for batch in batches:
             found = []
-            for (data,) in rows([batch], "text"):
+            for doc_id, data in rows([batch], "doc_id", "text"):
                 data = data.as_py()
                 words = data.split()
                 if len(words) < max(1, min_words) or text_counts(data.decode("utf-8", "replace"), words)[3] > max_repeated * len(words):
                     continue
                 ratio = len(data) / len(packer.compress(data))
-                found.append((int(2 * math.log2(len(data))), ratio, ratio))
+                found.append((doc_id.as_py(), int(2 * math.log2(len(data))), ratio, ratio))
                 if chunks := [CHUNK_BYTES / len(packer.compress(chunk)) for chunk in _chunks(data, CHUNK_BYTES)]:
-                    found.append((-1, min(chunks), max(chunks)))
-            yield pa.record_batch([pa.array([x[k] for x in found], kind) for k, kind in enumerate((pa.int32(), pa.float64(), pa.float64()))],
-                                  names=["step", "lowest", "highest"])
-
-    good = (labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(learn_texts))
-    # The drawn ids are few by definition, so they can go to the texts.
-    ranges = {r.step: r for r in docs.select("doc_id", utf8("text").alias("text")).join(F.broadcast(good), "doc_id").select("text")
-              .mapInArrow(measure, "step int, lowest double, highest double").groupBy("step")
+                    found.append((doc_id.as_py(), -1, min(chunks), max(chunks)))
+            types = (batch.column("doc_id").type, pa.int32(), pa.float64(), pa.float64())
+            yield pa.record_batch([pa.array([x[k] for x in found], kind) for k, kind in enumerate(types)],
+                                  names=["doc_id", "step", "lowest", "highest"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    ranges = {r.step: r for r in docs.where("doc_id is not null").select("doc_id", utf8("text").alias("text"))
+              .mapInArrow(measure, f"doc_id {kind}, step int, lowest double, highest double").join(good, "doc_id").groupBy("step")
               .agg(F.count("*").alias("n"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest")).collect()}
 
     def band(step: int, size: int) -> Band:

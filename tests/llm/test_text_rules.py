@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fieldfacts.llm.compression import _chunks, compression_verdicts, keep_compressible, learn_limits
 from fieldfacts.llm.decontamination import drop_contaminated, find_benchmark_items
@@ -150,3 +151,13 @@ def test_all_words_of_long_texts_are_learned(spark):
     model = learn_toxicity(docs, labels)
     got = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame([(1, "zorgwit", None), (2, "other", None)], SCHEMA), model).collect()}
     assert got[1] > got[2] + 0.1
+
+
+def test_limits_are_learned_from_every_good_text(spark):
+    # Random characters are made up for the test.
+    noise = " ".join("".join(chr(DRAW.randint(0x21, 0x24F)) for _ in range(6)) for _ in range(55))
+    ids = spark.range(20_001).withColumnRenamed("id", "doc_id")
+    last = ids.select(F.max_by("doc_id", F.xxhash64("doc_id"))).first()[0]
+    docs = ids.withColumn("text", F.when(F.col("doc_id") == last, noise).otherwise(prose(words=60)))
+    limits = learn_limits(docs, ids.withColumn("quality", F.lit(1)))
+    assert compression_verdicts(docs.where(F.col("doc_id") == last), **limits).first().kept
