@@ -91,3 +91,19 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     df = reports.daily_completed_submissions(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "answers" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("job", [facts.observation_answer_facts])
+def test_answers_move_by_submission_only(spark, tables, job):
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}
+    before = {k: spark.conf.get(k) for k in large}
+    try:
+        for k, v in large.items():
+            spark.conf.set(k, v)
+        df = job(spark, tables())
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    moved = [step for step in plan.split("\n\n") if ") Exchange" in step.split("\n")[0] and " answers#" in step.replace("[answers#", "[ answers#")]
+    assert moved and all("hashpartitioning(_id#" in step for step in moved)
