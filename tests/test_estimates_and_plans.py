@@ -93,7 +93,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "answers" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-@pytest.mark.parametrize("job", [facts.observation_answer_facts])
+@pytest.mark.parametrize("job", [facts.observation_answer_facts, facts.survey_answer_facts])
 def test_answers_move_by_submission_only(spark, tables, job):
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}
     before = {k: spark.conf.get(k) for k in large}
