@@ -107,3 +107,7 @@ def test_answers_move_by_submission_only(spark, tables, job):
             spark.conf.set(k, v)
     moved = [step for step in plan.split("\n\n") if ") Exchange" in step.split("\n")[0] and " answers#" in step.replace("[answers#", "[ answers#")]
     assert moved and all("hashpartitioning(_id#" in step for step in moved)
+
+
+def test_answers_do_not_move_to_the_themes(spark, tables):
+    assert "hashpartitioning(solutionId#" not in physical_plan(facts.observation_answer_facts(spark, tables()))
